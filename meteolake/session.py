@@ -8,6 +8,7 @@ the loss of a machine.  Nothing is written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,8 +34,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when no such folder is configured: a job must not silently fall
-    back to a folder only one machine can see.
+    On a cluster, raises when no such folder is configured: a job must not
+    silently fall back to a folder only one machine can see.  A local-mode
+    session without one gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -43,6 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        # A single-machine session: its local disk is the shared storage.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="meteolake-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; configure a shared folder for the cluster "
         "or call SparkContext.setCheckpointDir"
