@@ -14,8 +14,9 @@ from meteolake.schema import BYTE_ORDER_MARK, MEASURES, RAW_COLUMNS, RAW_HEADER
 
 # A plain decimal number, optionally signed, with an optional exponent.  The
 # digit counts are bounded so that every match is a finite double.
-DECIMAL_PATTERN = r"^[+-]?([0-9]{1,300}(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,2})?$"
-_NUMBER = r" *[+-]?([0-9]{1,300}(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,2})? *"
+# Possessive quantifiers keep the match linear (no backtracking).
+DECIMAL_PATTERN = r"^[+-]?+(?:[0-9]{1,300}+(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]{1,2}+)?+$"
+_NUMBER = r" *+[+-]?+(?:[0-9]{1,300}+(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]{1,2}+)?+ *+"
 
 # An instant written as 'yyyy-MM-dd HH:mm:ss' (or with 'T' between day and
 # time), optionally followed by an offset such as '+00:00', '-05:00' or 'Z'.
@@ -24,7 +25,7 @@ INSTANT_PATTERN = "^" + _INSTANT + "$"
 OFFSET_SUFFIX_PATTERN = r"([+-][0-9]{2}:[0-9]{2}|Z)$"
 
 # A complete data line: an instant and 22 numbers, blanks allowed around fields.
-COMPLETE_LINE_PATTERN = "^ *" + _INSTANT + " *" + ("," + _NUMBER) * 22 + "$"
+COMPLETE_LINE_PATTERN = "^ *+" + _INSTANT + " *+" + ("," + _NUMBER) * 22 + "$"
 
 # Station directory in a raw path: 'st<id>' (or 'st=<id>' in partitioned layouts).
 STATION_PATTERN = r"(?:^|/)st=?([0-9]+)(?:/|$)"
@@ -66,7 +67,8 @@ def parse_instant(text: str | Column) -> Column:
     zone; impossible dates such as February 30 give NULL.
     """
     t = _col(text)
-    with_offset = F.when(t.rlike(OFFSET_SUFFIX_PATTERN), t).otherwise(F.concat(t, F.lit("+00:00")))
+    # A text matching the pattern has 19 characters exactly when it has no offset.
+    with_offset = F.when(F.length(t) == 19, F.concat(t, F.lit("+00:00"))).otherwise(t)
     return F.when(t.rlike(INSTANT_PATTERN), with_offset.try_cast("timestamp"))
 
 

@@ -6,9 +6,11 @@ than Spark's CSV reader) keeps the path and line number of every value, lets
 a bad header reject its whole file instead of silently binding columns by
 position, and lets bad lines be reported instead of dropped.
 
-File-level facts (the header and when the file landed) come from a small
-per-file aggregate that is joined back to the lines by path; adaptive
-execution broadcasts it when it is small and shuffles both sides otherwise.
+File-level facts (the header and when the file landed) come from a per-file
+aggregate joined back to the lines by path.  Lines are spread by path once
+(:func:`by_file`); the aggregate and the join then reuse that partitioning,
+so the lines cross the network a single time and all parsing runs in
+parallel tasks.  A file holds one station-day, so no path is ever hot.
 """
 
 from __future__ import annotations
@@ -21,10 +23,8 @@ from pyspark.sql import functions as F
 from meteolake.functions.parsing import (
     header_is_standard,
     header_problem,
-    is_complete_line,
     parse_instant,
     parse_measure,
-    parse_valid_measure,
     split_fields,
     station_from_path,
 )
@@ -34,6 +34,11 @@ from meteolake.schema import MEASURES, RAW_COLUMNS
 FIELD_COUNT = len(RAW_COLUMNS)
 
 
+def by_file(raw_lines: DataFrame) -> DataFrame:
+    """Raw lines hash-partitioned by path (one exchange shared by every file-level step)."""
+    return raw_lines.repartition("path")
+
+
 def raw_files(raw_lines: DataFrame) -> DataFrame:
     """One row per file: path, header text (NULL without line 0), landed_at, data_lines."""
     return raw_lines.groupBy("path").agg(
@@ -64,17 +69,21 @@ def validate_headers(raw_lines: DataFrame) -> DataFrame:
 
 
 def accepted_files(raw_lines: DataFrame) -> DataFrame:
-    """(path, landed_at) of files whose header, minus one byte-order mark, is standard.
+    """(path, landed_at, file_station) of files whose header, minus one BOM, is standard.
 
     The header is checked on its own line before aggregating, so the per-file
-    aggregate carries only a flag and a time (hash aggregate, partial
-    aggregation map-side).
+    aggregate carries only a flag and a time (hash aggregate).  The station
+    id is read from the path once per file rather than once per line.
     """
-    header_ok = F.when(F.col("line_no") == 0, header_is_standard("text"))
+    is_header = F.col("line_no") == 0
     files = raw_lines.groupBy("path").agg(
-        F.max(header_ok).alias("header_ok"), F.max("modified_at").alias("landed_at")
+        F.max(F.when(is_header, header_is_standard("text"))).alias("header_ok"),
+        F.max("modified_at").alias("landed_at"),
+        # Evaluated on the header line only; as an aggregate result it is not
+        # pushed back down to every line by the optimizer.
+        F.max(F.when(is_header, station_from_path("path"))).alias("file_station"),
     )
-    return files.where(F.col("header_ok")).select("path", "landed_at")
+    return files.where(F.col("header_ok")).select("path", "landed_at", "file_station")
 
 
 def accepted_lines(raw_lines: DataFrame, dedupe: bool = True, line_filter: Column | None = None) -> DataFrame:
@@ -85,10 +94,11 @@ def accepted_lines(raw_lines: DataFrame, dedupe: bool = True, line_filter: Colum
     (path, line_no) row are kept once.  ``line_filter`` is applied to the
     lines before they meet the file table.
     """
-    lines = raw_lines.where(F.col("line_no") > 0)
+    spread = by_file(raw_lines)
+    lines = spread.where(F.col("line_no") > 0)
     if line_filter is not None:
         lines = lines.where(line_filter)
-    lines = lines.join(accepted_files(raw_lines), "path", "inner")
+    lines = lines.join(accepted_files(spread), "path", "inner")
     if dedupe:
         lines = lines.dropDuplicates(["path", "line_no"])
     return lines.withColumn("fields", split_fields("text"))
@@ -146,7 +156,9 @@ def derive_day(raw_lines: DataFrame) -> DataFrame:
 
 
 def with_station(df: DataFrame, path: str = "path") -> DataFrame:
-    """Add ``location_id`` from the 'st<id>' segment of the path."""
+    """Add ``location_id`` from the 'st<id>' segment of the path (per file when known)."""
+    if "file_station" in df.columns:
+        return df.withColumnRenamed("file_station", "location_id")
     return df.withColumn("location_id", station_from_path(path))
 
 
@@ -190,36 +202,45 @@ def parsed_lines(raw_lines: DataFrame, dedupe: bool = False) -> DataFrame:
 
 
 def complete_lines(raw_lines: DataFrame) -> DataFrame:
-    """Accepted lines with a valid instant, a station id and all 22 measures, typed.
+    """Accepted lines, parsed once, with a ``complete`` flag.
 
-    Completeness is one pattern match over the text, applied before the join
-    with the file table and before any parsing; kept lines are split and
-    parsed once.
+    A line is complete with a station id, a valid instant and all 22
+    measures.  Incomplete lines are kept (flagged) so that the choice per
+    station-hour can rank complete lines first instead of filtering before
+    it: a filter here would be pushed below the projection and re-evaluate
+    the parsing once per measure.
     """
-    keep = is_complete_line(F.col("text")) & station_from_path("path").isNotNull()
-    lines = with_station(accepted_lines(raw_lines, dedupe=False, line_filter=keep))
+    lines = with_station(accepted_lines(raw_lines, dedupe=False))
     arr = F.col("fields")
-    return lines.select(
+    parsed = lines.select(
         "path",
         "line_no",
         "landed_at",
         "location_id",
-        instant_column().alias("hour"),
-        *[parse_valid_measure(arr.getItem(i + 1)).alias(m) for i, m in enumerate(MEASURES)],
+        F.when(F.size("fields") == FIELD_COUNT, instant_column()).alias("hour"),
+        *[parse_measure(arr.getItem(i + 1)).alias(m) for i, m in enumerate(MEASURES)],
     )
+    conds = [F.col("hour").isNotNull(), F.col("location_id").isNotNull()] + [F.col(m).isNotNull() for m in MEASURES]
+    return parsed.withColumn("complete", reduce(lambda a, b: a & b, conds))
 
 
 def latest_per_station_hour(lines: DataFrame) -> DataFrame:
-    """One line per (location_id, hour): latest landed file, then greatest path, line_no.
+    """One complete line per (location_id, hour): latest landed file, then greatest path, line_no.
 
-    The window is partitioned by the fine-grained (station, hour) key, so a
-    station or city with a large share of the rows is still spread over many
-    tasks; Spark's window group limit trims candidates before the shuffle.
+    Complete lines rank before incomplete ones, so the winner is the latest
+    complete line and keys with no complete line drop out.  The window is
+    partitioned by the fine-grained (station, hour) key, so a station or city
+    with a large share of the rows is still spread over many tasks; Spark's
+    window group limit trims candidates before the shuffle.
     """
-    w = Window.partitionBy("location_id", "hour").orderBy(
-        F.col("landed_at").desc(), F.col("path").desc(), F.col("line_no").desc()
-    )
-    return lines.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    order = [F.col("landed_at").desc(), F.col("path").desc(), F.col("line_no").desc()]
+    if "complete" in lines.columns:
+        order = [F.col("complete").desc()] + order
+    w = Window.partitionBy("location_id", "hour").orderBy(*order)
+    ranked = lines.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+    if "complete" in lines.columns:
+        ranked = ranked.where(F.col("complete")).drop("complete")
+    return ranked.drop("_rank")
 
 
 def quarantine_lines(raw_lines: DataFrame) -> DataFrame:
