@@ -77,6 +77,11 @@ TABLE_SCHEMA = T.StructType(
     ]
 )
 
+# The declared 23-column weather table (hour and measures only).
+TABLE_DECLARED_SCHEMA = T.StructType(
+    [T.StructField("date", T.TimestampNTZType())] + [T.StructField(m, T.FloatType()) for m in MEASURES]
+)
+
 # Decoded API blocks: one row per block and hour.
 DECODED_COLUMNS: list[str] = ["block_id", "request_id", "location_id", "hour", *MEASURES]
 
