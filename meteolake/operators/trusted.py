@@ -9,6 +9,30 @@ from meteolake.functions.timefn import utc_day
 from meteolake.operators.raw import complete_lines, latest_per_station_hour
 from meteolake.schema import MEASURES, TRUSTED_COLUMNS
 
+# Where each trusted row came from; kept in the zone so that later files can
+# be merged with the same choice rule as a full rebuild.
+PROVENANCE = ["src_landed_at", "src_path", "src_line_no"]
+
+
+def trusted_with_provenance(raw_lines: DataFrame, stations: DataFrame) -> DataFrame:
+    """Trusted rows plus the landing time, path and line number of the chosen line."""
+    best = latest_per_station_hour(complete_lines(raw_lines))
+    tagged = best.join(
+        stations.where(F.col("ciudad").isNotNull()).select("location_id", "ciudad"),
+        "location_id",
+        "inner",
+    )
+    return tagged.select(
+        utc_day("hour").alias("fecha"),
+        "hour",
+        "location_id",
+        "ciudad",
+        *MEASURES,
+        F.col("landed_at").alias("src_landed_at"),
+        F.col("path").alias("src_path"),
+        F.col("line_no").alias("src_line_no"),
+    )
+
 
 def trusted_rows(raw_lines: DataFrame, stations: DataFrame) -> DataFrame:
     """Clean raw lines into trusted rows.
@@ -23,12 +47,4 @@ def trusted_rows(raw_lines: DataFrame, stations: DataFrame) -> DataFrame:
     broadcast of the per-file table when it is small), one shuffle by
     (location_id, hour) for the choice, and a broadcast of the station table.
     """
-    best = latest_per_station_hour(complete_lines(raw_lines))
-    tagged = best.join(
-        stations.where(F.col("ciudad").isNotNull()).select("location_id", "ciudad"),
-        "location_id",
-        "inner",
-    )
-    return tagged.select(utc_day("hour").alias("fecha"), "hour", "location_id", "ciudad", *MEASURES).select(
-        *TRUSTED_COLUMNS
-    )
+    return trusted_with_provenance(raw_lines, stations).select(*TRUSTED_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meteolake.operators.daily import refined_daily
 from meteolake.operators.raw import validate_headers
-from meteolake.operators.trusted import trusted_rows
+from meteolake.operators.trusted import trusted_with_provenance
 from meteolake.schema import TRUSTED_COLUMNS, TRUSTED_SCHEMA, refined_columns, refined_schema
 
 
@@ -31,6 +31,9 @@ class TrustedBuild:
 def write_trusted(trusted: DataFrame, trusted_path: str) -> None:
     """Replace the trusted zone with ``trusted``, one folder per day.
 
+    Rows may carry their provenance columns (source file landing time, path
+    and line), which incremental merges use; readers do not see them.
+
     Rows are spread by (fecha, location_id) before writing, so a day with a
     large share of the rows is written by many tasks, and each task writes
     few files.
@@ -60,7 +63,7 @@ def build_trusted(
     Files whose header is not the standard one are written to
     ``rejected_path`` (path, header, problem, data_lines) when given.
     """
-    write_trusted(trusted_rows(raw_lines, stations), trusted_path)
+    write_trusted(trusted_with_provenance(raw_lines, stations), trusted_path)
     if rejected_path is not None:
         # A leading byte-order mark is tolerated; other header problems reject the file.
         rejected = validate_headers(raw_lines).where(F.col("problem").isin("order", "columns"))
