@@ -70,7 +70,7 @@ def merge_into_trusted(spark: SparkSession, trusted_path: str, new_lines: DataFr
         .checkpoint()
     )
     (
-        merged.repartition("fecha", "location_id")
+        merged.hint("rebalance", "fecha")
         .sortWithinPartitions("fecha", "location_id", "hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -102,7 +102,7 @@ def write_refined_days(
         trusted = trusted.where(F.col("fecha").isin(days))
     rows = refined_daily(trusted, labels, codes)
     (
-        rows.repartition("fecha")
+        rows.hint("rebalance", "fecha")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("fecha")

@@ -34,12 +34,13 @@ def write_trusted(trusted: DataFrame, trusted_path: str) -> None:
     Rows may carry their provenance columns (source file landing time, path
     and line), which incremental merges use; readers do not see them.
 
-    Rows are spread by (fecha, location_id) before writing, so a day with a
-    large share of the rows is written by many tasks, and each task writes
-    few files.
+    Rows are rebalanced by day before writing: adaptive execution packs small
+    days into few tasks (one file per day) and splits a day holding a large
+    share of the rows into advisory-size pieces, so no task writes a hot day
+    alone and no day ends up as hundreds of tiny files.
     """
     (
-        trusted.repartition("fecha", "location_id")
+        trusted.hint("rebalance", "fecha")
         .sortWithinPartitions("fecha", "location_id", "hour")
         .write.mode("overwrite")
         .partitionBy("fecha")
@@ -85,9 +86,8 @@ def build_refined(
     range-partitioned into ``files`` files whose name order is day order.
     """
     refined = refined_daily(trusted, labels, codes, difference)
-    refined.repartitionByRange(files, "fecha").sortWithinPartitions("fecha").write.mode(
-        "overwrite"
-    ).parquet(refined_path)
+    laid_out = refined.coalesce(1) if files == 1 else refined.repartitionByRange(files, "fecha")
+    laid_out.sortWithinPartitions("fecha").write.mode("overwrite").parquet(refined_path)
 
 
 def read_refined(spark: SparkSession, refined_path: str, codes: tuple[str, str] = ("a", "b")) -> DataFrame:

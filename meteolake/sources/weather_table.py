@@ -44,9 +44,9 @@ def _with_day(df: DataFrame) -> DataFrame:
 
 
 def _writer(df: DataFrame):
-    # One task per (day, station) slice keeps files few without funnelling a
-    # busy day through one task.
-    return _with_day(df).repartition(DAY_PARTITION, "location_id").write.partitionBy(DAY_PARTITION)
+    # Rebalanced by day: small days share a task (few files), a busy day is
+    # split into advisory-size pieces instead of funnelling through one task.
+    return _with_day(df).hint("rebalance", DAY_PARTITION).write.partitionBy(DAY_PARTITION)
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType = TABLE_SCHEMA) -> bool:

@@ -90,7 +90,7 @@ def raw_files_to_trusted(
                 ).partitionBy("batch_id").parquet(rejected_path)
             if daily_means_path is not None and days:
                 trusted = spark.read.schema(ZONE_SCHEMA).parquet(trusted_path).where(F.col("fecha").isin(days))
-                daily_means(trusted.select(*TRUSTED_COLUMNS)).repartition("fecha").write.mode("overwrite").option(
+                daily_means(trusted.select(*TRUSTED_COLUMNS)).hint("rebalance", "fecha").write.mode("overwrite").option(
                     "partitionOverwriteMode", "dynamic"
                 ).partitionBy("fecha").parquet(daily_means_path)
         finally:
