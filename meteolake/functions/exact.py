@@ -12,6 +12,10 @@ realistic scale), and the rounded mean is derived with integer arithmetic:
 The aggregate buffers are a decimal sum and a count, so Spark keeps the
 partial (map-side) hash aggregate and the result is independent of how rows
 are split between tasks.
+
+The expressions are written as Spark SQL text (``F.expr``): dozens of them
+appear in one query, and SQL text costs one call per expression to build.
+Inputs are SQL expressions; plain column names are quoted with :func:`q`.
 """
 
 from __future__ import annotations
@@ -20,62 +24,68 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICRO_PER_UNIT = 1_000_000
-EXACT_SUM_TYPE = "decimal(38,0)"
+EXACT_SUM_TYPE = "DECIMAL(38,0)"
+
 
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def lit(text: str) -> str:
+    """A string literal for SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def micro_units(x: str | Column) -> Column:
-    """A double taken to 6 decimals, half away from zero, as a whole decimal."""
-    return F.round(_col(x) * F.lit(1e6)).cast("decimal(20,0)")
 
+def micro_units_sql(x: str) -> str:
+    """SQL: a double taken to 6 decimals, half away from zero, as a whole decimal."""
+    return f"CAST(round(({x}) * 1e6) AS DECIMAL(20,0))"
 
-def micro_sum(x: str | Column) -> Column:
-    """Exact sum of a column's micro-units (an aggregate expression)."""
-    return F.sum(micro_units(x)).cast(EXACT_SUM_TYPE)
 
+def micro_sum(x: str) -> Column:
+    """Exact sum of the micro-units of SQL expression ``x`` (an aggregate)."""
+    return F.expr(f"CAST(sum({micro_units_sql(x)}) AS {EXACT_SUM_TYPE})")
 
-def rounded_ratio(num: Column, den: Column, scale: int = 2, unit: int = MICRO_PER_UNIT) -> Column:
-    """round(num / (den * unit), scale), half away from zero, as a DOUBLE.
+
+def rounded_ratio_sql(num: str, den: str, scale: int = 2, unit: int = MICRO_PER_UNIT) -> str:
+    """SQL: round(num / (den * unit), scale) half away from zero, as DOUBLE.
 
     ``num`` is in micro-units and ``den`` a positive count; NULL when ``den``
-    is NULL or 0.  Integer arithmetic keeps ties exact; ``-0.0`` never appears.
+    is NULL or 0.  Integral division of non-negative decimals is an exact
+    floor, so ties are exact and -0.0 never appears.
     """
     step = unit // (10**scale)
     half = step // 2
-    den_d = den.cast(EXACT_SUM_TYPE)
-    # Integral division of non-negative decimals is an exact floor.
-    units = F.call_function(
-        "div",
-        (F.abs(num) + F.lit(half) * den_d).cast(EXACT_SUM_TYPE),
-        (F.lit(step) * den_d).cast(EXACT_SUM_TYPE),
+    d = f"CAST({den} AS {EXACT_SUM_TYPE})"
+    units = (
+        f"div(CAST(abs({num}) + {half} * {d} AS {EXACT_SUM_TYPE}), "
+        f"CAST({step} * {d} AS {EXACT_SUM_TYPE}))"
+    )
+    return (
+        f"CASE WHEN {d} > 0 THEN "
+        f"(CASE WHEN {num} < 0 THEN -{units} ELSE {units} END) / {float(10**scale)!r}D END"
     )
-    signed = F.when(num < 0, -units).otherwise(units)
-    return F.when(den_d > 0, signed / F.lit(float(10**scale)))
 
 
-def rounded_mean(sum_micro: Column, count: Column, scale: int = 2) -> Column:
-    """Rounded mean from an exact micro-unit sum and a row count."""
-    return rounded_ratio(sum_micro, count, scale)
+def rounded_mean(sum_micro: str, count: str, scale: int = 2) -> Column:
+    """Rounded mean from an exact micro-unit sum and a row count (SQL expressions)."""
+    return F.expr(rounded_ratio_sql(sum_micro, count, scale))
 
 
-def rounded_mean_difference(
-    sum_a: Column, n_a: Column, sum_b: Column, n_b: Column, scale: int = 2
-) -> Column:
+def rounded_mean_difference(sum_a: str, n_a: str, sum_b: str, n_b: str, scale: int = 2) -> Column:
     """round(S_a/n_a - S_b/n_b, scale) exactly; NULL when either side is empty.
 
     The difference of unrounded means is the fraction
     (S_a n_b - S_b n_a) / (n_a n_b), rounded once.
     """
-    na = n_a.cast(EXACT_SUM_TYPE)
-    nb = n_b.cast(EXACT_SUM_TYPE)
-    num = sum_a * nb - sum_b * na
-    return F.when((na > 0) & (nb > 0), rounded_ratio(num, na * nb, scale))
+    na = f"CAST({n_a} AS {EXACT_SUM_TYPE})"
+    nb = f"CAST({n_b} AS {EXACT_SUM_TYPE})"
+    num = f"CAST({sum_a} * {nb} - {sum_b} * {na} AS {EXACT_SUM_TYPE})"
+    return F.expr(f"CASE WHEN {na} > 0 AND {nb} > 0 THEN {rounded_ratio_sql(num, f'{na} * {nb}', scale)} END")
 
 
 def round_decimal_text(text: str | Column, scale: int = 2) -> Column:
     """Round the decimal value a text spells (not its binary double) half away from zero."""
-    d = _col(text).try_cast("decimal(38,18)")
+    t = F.col(text) if isinstance(text, str) else text
+    d = t.try_cast("decimal(38,18)")
     return (F.round(d, scale) + F.lit(0)).cast("double") + F.lit(0.0)

@@ -15,7 +15,7 @@ from meteolake.schema import BYTE_ORDER_MARK, MEASURES, RAW_COLUMNS, RAW_HEADER
 # A plain decimal number, optionally signed, with an optional exponent.  The
 # digit counts are bounded so that every match is a finite double.
 # Possessive quantifiers keep the match linear (no backtracking).
-DECIMAL_PATTERN = r"^[+-]?+(?:[0-9]{1,300}+(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]{1,2}+)?+$"
+DECIMAL_PATTERN = r"^[+-]?+(?:[0-9]{1,300}+(?:[.][0-9]*+)?+|[.][0-9]++)(?:[eE][+-]?+[0-9]{1,2}+)?+$"
 _NUMBER = r" *+[+-]?+(?:[0-9]{1,300}+(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]{1,2}+)?+ *+"
 
 # An instant written as 'yyyy-MM-dd HH:mm:ss' (or with 'T' between day and
@@ -53,9 +53,15 @@ def parse_measure(text: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double") + F.lit(0.0))
 
 
-def parse_valid_measure(text: str | Column) -> Column:
-    """Read a field already known to match the decimal pattern (see ``is_complete_line``)."""
-    return F.trim(_col(text)).try_cast("double") + F.lit(0.0)
+def parse_measure_sql(field: str) -> str:
+    """SQL text of :func:`parse_measure` for a field given as SQL (built in one call)."""
+    t = f"trim({field})"
+    return f"CASE WHEN {t} RLIKE '{DECIMAL_PATTERN}' THEN try_cast({t} AS DOUBLE) + 0.0D END"
+
+
+def field_sql(array: str, index: int) -> str:
+    """SQL for element ``index`` (0-based) of an array column, NULL when out of range."""
+    return f"get({array}, {index})"
 
 
 def parse_instant(text: str | Column) -> Column:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions.parsing import day_from_path, parse_instant, parse_measure, station_from_path
+from meteolake.functions.parsing import day_from_path, field_sql, parse_instant, parse_measure_sql, station_from_path
 from meteolake.functions.timefn import utc_day
 from meteolake.operators.raw import accepted_lines, instant_column, well_formed
 from meteolake.schema import MEASURES
@@ -25,9 +23,10 @@ def hourly_coverage(raw_lines: DataFrame) -> DataFrame:
         instant_column().alias("hour"),
         "fields",
     )
-    arr = F.col("fields")
-    complete = reduce(lambda a, b: a & b, [parse_measure(arr.getItem(i + 1)).isNotNull() for i in range(len(MEASURES))])
-    empty = reduce(lambda a, b: a & b, [arr.getItem(i + 1) == "" for i in range(len(MEASURES))])
+    complete = F.expr(
+        " AND ".join(f"({parse_measure_sql(field_sql('fields', i + 1))}) IS NOT NULL" for i in range(len(MEASURES)))
+    )
+    empty = F.expr(" AND ".join(f"{field_sql('fields', i + 1)} = ''" for i in range(len(MEASURES))))
     typed = lines.where(F.col("hour").isNotNull() & F.col("location_id").isNotNull()).select(
         "location_id", utc_day("hour").alias("day"), "hour", complete.alias("complete"), empty.alias("empty")
     )

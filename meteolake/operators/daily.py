@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions.exact import micro_sum, rounded_mean, rounded_mean_difference
+from meteolake.functions.exact import lit, micro_sum, q, rounded_mean, rounded_mean_difference
 from meteolake.schema import MEASURE_LEADS, MEASURES, TEMPERATURE, Family, wide_name
 
 
@@ -33,7 +33,7 @@ def exact_parts(keys: Sequence[str | Column], df: DataFrame, measures: Sequence[
     """Per group: n (rows) and, per measure, its exact micro-unit sum and count."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for m in measures:
-        aggs += [micro_sum(m).alias(_sum_name(m)), F.count(m).alias(_cnt_name(m))]
+        aggs += [micro_sum(q(m)).alias(_sum_name(m)), F.expr(f"count({q(m)})").alias(_cnt_name(m))]
     return df.groupBy(*keys).agg(*aggs)
 
 
@@ -42,7 +42,7 @@ def finish_means(parts: DataFrame, keys: Sequence[str], measures: Sequence[str]
     return parts.select(
         *keys,
         "n",
-        *[rounded_mean(F.col(_sum_name(m)), F.col(_cnt_name(m))).alias(m) for m in measures],
+        *[rounded_mean(q(_sum_name(m)), q(_cnt_name(m))).alias(m) for m in measures],
     )
 
 
@@ -72,7 +72,7 @@ def split_by_location(
     is NULL otherwise; the row count is unchanged.
     """
     spread = [
-        F.when(F.col("ciudad") == F.lit(label), F.col(m)).alias(wide_name(f, code, k))
+        F.expr(f"CASE WHEN ciudad = {lit(label)} THEN {q(m)} END").alias(wide_name(f, code, k))
         for label, code in zip(labels, codes)
         for f, k, m in MEASURE_LEADS
     ]
@@ -95,30 +95,29 @@ def refined_daily(
     parts = exact_parts(["fecha", "ciudad"], two)
     widened = []
     for label, code in zip(labels, codes):
-        is_city = F.col("ciudad") == F.lit(label)
         for m in MEASURES:
-            widened += [
-                F.max(F.when(is_city, F.col(_sum_name(m)))).alias(f"{_sum_name(m)}__{code}"),
-                F.max(F.when(is_city, F.col(_cnt_name(m)))).alias(f"{_cnt_name(m)}__{code}"),
-            ]
+            for name in (_sum_name(m), _cnt_name(m)):
+                widened.append(
+                    F.expr(f"max(CASE WHEN ciudad = {lit(label)} THEN {q(name)} END)").alias(f"{name}__{code}")
+                )
     wide = parts.groupBy("fecha").agg(*widened)
 
     out = [F.col("fecha")]
     for code in codes:
         for f, k, m in MEASURE_LEADS:
             out.append(
-                rounded_mean(
-                    F.col(f"{_sum_name(m)}__{code}"), F.col(f"{_cnt_name(m)}__{code}")
-                ).alias(wide_name(f, code, k, "avg_"))
+                rounded_mean(q(f"{_sum_name(m)}__{code}"), q(f"{_cnt_name(m)}__{code}")).alias(
+                    wide_name(f, code, k, "avg_")
+                )
             )
     t = TEMPERATURE.base
     a, b = codes
     if difference == "means":
         diff = rounded_mean_difference(
-            F.col(f"{_sum_name(t)}__{a}"),
-            F.col(f"{_cnt_name(t)}__{a}"),
-            F.col(f"{_sum_name(t)}__{b}"),
-            F.col(f"{_cnt_name(t)}__{b}"),
+            q(f"{_sum_name(t)}__{a}"),
+            q(f"{_cnt_name(t)}__{a}"),
+            q(f"{_sum_name(t)}__{b}"),
+            q(f"{_cnt_name(t)}__{b}"),
         )
         result = wide.select(*out, diff.alias("diferencia_temp"))
     elif difference == "rowwise":
@@ -135,16 +134,15 @@ def location_difference(
     """Per day on which either city has rows: round(mean_a - mean_b, 2), NULL if one is absent."""
     a, b = labels
     two = trusted.where(F.col("ciudad").isin(a, b))
+    in_a = f"CASE WHEN ciudad = {lit(a)} THEN {q(measure)} END"
+    in_b = f"CASE WHEN ciudad = {lit(b)} THEN {q(measure)} END"
     parts = two.groupBy("fecha").agg(
-        micro_sum(F.when(F.col("ciudad") == a, F.col(measure))).alias("sa"),
-        F.count(F.when(F.col("ciudad") == a, F.col(measure))).alias("na"),
-        micro_sum(F.when(F.col("ciudad") == b, F.col(measure))).alias("sb"),
-        F.count(F.when(F.col("ciudad") == b, F.col(measure))).alias("nb"),
-    )
-    return parts.select(
-        "fecha",
-        rounded_mean_difference(F.col("sa"), F.col("na"), F.col("sb"), F.col("nb")).alias("diferencia_temp"),
+        micro_sum(in_a).alias("sa"),
+        F.expr(f"count({in_a})").alias("na"),
+        micro_sum(in_b).alias("sb"),
+        F.expr(f"count({in_b})").alias("nb"),
     )
+    return parts.select("fecha", rounded_mean_difference("sa", "na", "sb", "nb").alias("diferencia_temp"))
 
 
 def location_difference_rowwise(
@@ -154,9 +152,9 @@ def location_difference_rowwise(
     spread = split_by_location(trusted.where(F.col("ciudad").isin(*labels)), labels, codes)
     a_col = wide_name(TEMPERATURE, codes[0], 0)
     b_col = wide_name(TEMPERATURE, codes[1], 0)
-    d = F.col(a_col) - F.col(b_col)
-    parts = spread.groupBy("fecha").agg(micro_sum(d).alias("s"), F.count(d).alias("c"))
-    return parts.select("fecha", rounded_mean(F.col("s"), F.col("c")).alias("diferencia_temp"))
+    d = f"{q(a_col)} - {q(b_col)}"
+    parts = spread.groupBy("fecha").agg(micro_sum(d).alias("s"), F.expr(f"count({d})").alias("c"))
+    return parts.select("fecha", rounded_mean("s", "c").alias("diferencia_temp"))
 
 
 def city_vs_reference(trusted: DataFrame, reference: str, measure: str = TEMPERATURE.base) -> DataFrame:
@@ -167,7 +165,7 @@ def city_vs_reference(trusted: DataFrame, reference: str, measure: str = TEMPERA
     tiny compared with the trusted rows.
     """
     per_city = trusted.groupBy("fecha", "ciudad").agg(
-        micro_sum(measure).alias("s"), F.count(measure).alias("c")
+        micro_sum(q(measure)).alias("s"), F.expr(f"count({q(measure)})").alias("c")
     )
     ref = per_city.where(F.col("ciudad") == reference).select(
         "fecha", F.col("s").alias("sr"), F.col("c").alias("cr")
@@ -176,7 +174,7 @@ def city_vs_reference(trusted: DataFrame, reference: str, measure: str = TEMPERA
     return others.join(ref, "fecha", "inner").select(
         "fecha",
         "ciudad",
-        rounded_mean_difference(F.col("s"), F.col("c"), F.col("sr"), F.col("cr")).alias("diferencia_temp"),
+        rounded_mean_difference("s", "c", "sr", "cr").alias("diferencia_temp"),
     )
 
 

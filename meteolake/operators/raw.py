@@ -15,16 +15,16 @@ parallel tasks.  A file holds one station-day, so no path is ever hot.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions.parsing import (
     header_is_standard,
     header_problem,
+    field_sql,
     parse_instant,
     parse_measure,
+    parse_measure_sql,
     split_fields,
     station_from_path,
 )
@@ -110,23 +110,21 @@ def well_formed(lines: DataFrame) -> DataFrame:
 
 
 def measure_columns(fields: str = "fields") -> list[Column]:
-    """The 22 measures of a split line as DOUBLE (bad text -> NULL)."""
-    arr = F.col(fields)
-    return [parse_measure(arr.getItem(i + 1)).alias(m) for i, m in enumerate(MEASURES)]
+    """The 22 measures of a split line as DOUBLE (bad text or missing field -> NULL)."""
+    return [F.expr(parse_measure_sql(field_sql(fields, i + 1))).alias(m) for i, m in enumerate(MEASURES)]
 
 
 def instant_column(fields: str = "fields") -> Column:
     """The line's instant: its first field, trimmed, with any offset applied."""
-    return parse_instant(F.trim(F.col(fields).getItem(0)))
+    return parse_instant(F.trim(F.expr(field_sql(fields, 0))))
 
 
 def raw_text_columns(fields: str = "fields") -> list[Column]:
     """The 23 fields as text bound to the header names; empty text is NULL."""
-    arr = F.col(fields)
     out = []
     for i, name in enumerate(RAW_COLUMNS):
-        v = arr.getItem(i)
-        out.append(F.when(v != "", v).alias(name))
+        v = field_sql(fields, i)
+        out.append(F.expr(f"CASE WHEN {v} != '' THEN {v} END").alias(name))
     return out
 
 
@@ -211,17 +209,16 @@ def complete_lines(raw_lines: DataFrame) -> DataFrame:
     the parsing once per measure.
     """
     lines = with_station(accepted_lines(raw_lines, dedupe=False))
-    arr = F.col("fields")
     parsed = lines.select(
         "path",
         "line_no",
         "landed_at",
         "location_id",
         F.when(F.size("fields") == FIELD_COUNT, instant_column()).alias("hour"),
-        *[parse_measure(arr.getItem(i + 1)).alias(m) for i, m in enumerate(MEASURES)],
+        *measure_columns(),
     )
-    conds = [F.col("hour").isNotNull(), F.col("location_id").isNotNull()] + [F.col(m).isNotNull() for m in MEASURES]
-    return parsed.withColumn("complete", reduce(lambda a, b: a & b, conds))
+    complete = " AND ".join(["hour IS NOT NULL", "location_id IS NOT NULL"] + [f"{m} IS NOT NULL" for m in MEASURES])
+    return parsed.withColumn("complete", F.expr(complete))
 
 
 def latest_per_station_hour(lines: DataFrame) -> DataFrame:
@@ -251,13 +248,11 @@ def quarantine_lines(raw_lines: DataFrame) -> DataFrame:
     finite number.  Lines whose measures are merely empty are not listed.
     """
     lines = accepted_lines(raw_lines)
-    arr = F.col("fields")
-    bad_value = reduce(
-        lambda a, b: a | b,
-        [
-            (F.trim(arr.getItem(i + 1)) != "") & parse_measure(arr.getItem(i + 1)).isNull()
+    bad_value = F.expr(
+        " OR ".join(
+            f"(trim({field_sql('fields', i + 1)}) != '' AND ({parse_measure_sql(field_sql('fields', i + 1))}) IS NULL)"
             for i in range(len(MEASURES))
-        ],
+        )
     )
     reason = (
         F.when(F.size("fields") != FIELD_COUNT, F.lit("fields"))

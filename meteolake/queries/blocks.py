@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.functions.parsing import day_from_path, parse_instant, parse_measure, station_from_path
+from meteolake.functions.parsing import day_from_path, field_sql, parse_instant, parse_measure_sql, station_from_path
 from meteolake.functions.timefn import utc_day
 from meteolake.operators import blocks as B
 from meteolake.operators.requests import default_as_of
@@ -46,13 +46,12 @@ def dedup_forecast_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_rows(spark: SparkSession, root: str) -> DataFrame:
     """Data lines of a written raw zone, parsed: location_id, day (of the file), hour, 22 measures."""
-    lines = read_raw_lines(spark, root).where(F.col("line_no") > 0)
-    fields = F.split("text", ",", -1)
+    lines = read_raw_lines(spark, root).where(F.col("line_no") > 0).withColumn("fields", F.split("text", ",", -1))
     return lines.select(
         station_from_path("path").alias("location_id"),
         day_from_path("path").alias("day"),
-        parse_instant(F.trim(fields.getItem(0))).alias("hour"),
-        *[parse_measure(fields.getItem(i + 1)).alias(m) for i, m in enumerate(MEASURES)],
+        parse_instant(F.trim(F.expr(field_sql("fields", 0)))).alias("hour"),
+        *[F.expr(parse_measure_sql(field_sql("fields", i + 1))).alias(m) for i, m in enumerate(MEASURES)],
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.functions.exact import round_decimal_text
-from meteolake.functions.parsing import parse_measure, station_from_path
+from meteolake.functions.parsing import field_sql, parse_measure, station_from_path
 from meteolake.operators import raw
 from meteolake.queries.common import Tables
 from meteolake.schema import PROJECTED_COLUMNS
@@ -79,7 +79,7 @@ def filter_day(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
 def round_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each written base temperature rounded to 2 decimals from its decimal text."""
     lines = raw.well_formed(raw.accepted_lines(Tables(spark, tables_dir).raw_lines))
-    text = F.trim(F.col("fields").getItem(1))
+    text = F.trim(F.expr(field_sql("fields", 1)))
     return lines.where(parse_measure(text).isNotNull()).select(
         "path", "line_no", round_decimal_text(text).alias("temp_2dp")
     )
