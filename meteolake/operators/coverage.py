@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.parsing import day_from_path, field_sql, parse_instant, parse_measure_sql, station_from_path
 from meteolake.functions.timefn import utc_day
-from meteolake.operators.raw import accepted_lines, instant_column, well_formed
+from meteolake.operators.raw import accepted_lines, instant_column, well_formed, with_station
 from meteolake.schema import MEASURES
 
 
@@ -18,8 +18,8 @@ def hourly_coverage(raw_lines: DataFrame) -> DataFrame:
     (per hour, then per day) reuse one shuffle; a station-day holds at most
     a few dozen lines.
     """
-    lines = well_formed(accepted_lines(raw_lines)).select(
-        station_from_path("path").alias("location_id"),
+    lines = with_station(well_formed(accepted_lines(raw_lines))).select(
+        "location_id",
         instant_column().alias("hour"),
         "fields",
     )

@@ -109,21 +109,27 @@ def table_appends_keyed(
     """Copy streamed table inserts into a keyed table where the first row of each station-hour wins.
 
     Within a batch the earliest loaded row per key is taken; keys already
-    stored by earlier batches are skipped.  Each batch writes its own folder
-    (overwritten on replay), so a restart never adds a key twice.
+    stored by earlier batches are skipped.  The keyed table is partitioned by
+    day and batch, so a batch only reads the days it touches, and each batch
+    writes its own folders (overwritten on replay): a restart never adds a
+    key twice.
     """
+    stored_schema = T.StructType(
+        [*TABLE_SCHEMA.fields, T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())]
+    )
 
     def batch(rows: DataFrame, batch_id: int) -> None:
-        dated = rows.where(F.col("date").isNotNull())
+        dated = rows.where(F.col("date").isNotNull()).withColumn("day", F.to_date("date"))
         w = Window.partitionBy("location_id", "date").orderBy(F.col("loaded_at").asc())
-        first = dated.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-        stored = _stored(spark, keyed_path, T.StructType([*TABLE_SCHEMA.fields, T.StructField("batch_id", T.LongType())]))
-        if stored is not None:
-            seen = stored.where(F.col("batch_id") < batch_id).select("location_id", "date")
+        first = dated.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r").checkpoint()
+        days = [r[0] for r in first.select("day").distinct().collect()]
+        stored = _stored(spark, keyed_path, stored_schema)
+        if stored is not None and days:
+            seen = stored.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)).select("location_id", "date")
             first = first.join(seen, ["location_id", "date"], "left_anti")
         first.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(keyed_path)
+        ).partitionBy("day", "batch_id").parquet(keyed_path)
 
     return _run(table_stream, batch, checkpoint, available_now)
 
