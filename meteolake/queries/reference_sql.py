@@ -260,3 +260,183 @@ SELECT fecha, ciudad, CAST(k AS INTEGER) AS lead, count(*) AS n,
 FROM (SELECT *, unnest(range(1, 6)) AS k FROM trusted)
 GROUP BY fecha, ciudad, k"""
 )
+
+READ_RAW_CSV_SQL = (
+    "WITH "
+    + ACCEPTED_LINES_CTE
+    + "\nSELECT path, line_no, "
+    + ", ".join(f"CASE WHEN f[{i + 1}] != '' THEN f[{i + 1}] END AS {c}" for i, c in enumerate(["date", *MEASURES]))
+    + "\nFROM split WHERE len(f) = 23"
+)
+
+QUARANTINE_BAD_LINES_SQL = (
+    "WITH "
+    + ACCEPTED_LINES_CTE
+    + """,
+reasons AS (
+  SELECT path, line_no, text,
+    CASE WHEN len(f) != 23 THEN 'fields'
+         WHEN NOT regexp_full_match(trim(f[1]), '"""
+    + _INSTANT
+    + """') OR TRY_CAST(CASE WHEN length(trim(f[1])) = 19 THEN trim(f[1]) || '+00:00' ELSE trim(f[1]) END AS TIMESTAMPTZ) IS NULL THEN 'date'
+         WHEN """
+    + " OR ".join(f"(trim(f[{i + 2}]) != '' AND NOT regexp_full_match(trim(f[{i + 2}]), '{_DEC}'))" for i in range(len(MEASURES)))
+    + """ THEN 'value' END AS reason
+  FROM split
+)
+SELECT path, line_no, reason, text FROM reasons WHERE reason IS NOT NULL"""
+)
+
+TAG_LOCATION_SQL = """
+WITH l AS (SELECT DISTINCT path, line_no FROM raw_lines WHERE line_no > 0)
+SELECT l.path, l.line_no, c.label AS ciudad
+FROM l
+LEFT JOIN locations s ON s.location_id = TRY_CAST(NULLIF(regexp_extract(l.path, '(^|/)st=?([0-9]+)(/|$)', 2), '') AS BIGINT)
+LEFT JOIN cities c ON c.city_id = s.city_id
+"""
+
+PROJECT_COLUMNS_SQL = (
+    "WITH "
+    + ACCEPTED_LINES_CTE
+    + "\nSELECT CAST(t.hour AS DATE) AS fecha, "
+    + ", ".join("t." + m for m in MEASURES)
+    + ", c.label AS ciudad\nFROM typed t LEFT JOIN locations s ON s.location_id = t.location_id"
+    + " LEFT JOIN cities c ON c.city_id = s.city_id"
+)
+
+DROP_INCOMPLETE_SQL = (
+    "SELECT * FROM ("
+    + PROJECT_COLUMNS_SQL
+    + ") p WHERE fecha IS NOT NULL AND ciudad IS NOT NULL AND "
+    + " AND ".join(f"{m} IS NOT NULL" for m in MEASURES)
+)
+
+ROUND_MEASURE_SQL = (
+    "WITH "
+    + ACCEPTED_LINES_CTE
+    + "\nSELECT s.path, s.line_no, CAST(round(TRY_CAST(trim(s.f[2]) AS DECIMAL(38,18)), 2) AS DOUBLE) + 0.0 AS temp_2dp"
+    + "\nFROM split s JOIN typed t ON t.path = s.path AND t.line_no = s.line_no WHERE t.temperature_2m IS NOT NULL"
+)
+
+SPLIT_BY_LOCATION_SQL = (
+    "WITH "
+    + TRUSTED_ROWS_CTE
+    + "\nSELECT location_id, hour, fecha, ciudad, "
+    + ", ".join(
+        f"CASE WHEN ciudad = {_q(label)} THEN {m} END AS {wide_name(f, code, k)}"
+        for label, code in (("Valdoria", "a"), ("Kettleford", "b"))
+        for f, k, m in MEASURE_LEADS
+    )
+    + "\nFROM trusted"
+)
+
+LOCATION_DIFFERENCE_ROWWISE_SQL = (
+    "WITH "
+    + TRUSTED_ROWS_CTE
+    + "\nSELECT fecha, CAST(NULL AS DOUBLE) AS diferencia_temp FROM trusted"
+    + " WHERE ciudad IN ('Valdoria', 'Kettleford') GROUP BY fecha"
+)
+
+COMPARE_LOCATIONS_SQL = "SELECT fecha, avg_temp_a, avg_temp_b, diferencia_temp FROM (" + BUILD_REFINED_SQL + ")"
+
+LEAD_HISTORY_SQL = (
+    "SELECT fecha, avg_temp_a, avg_temp_a_pd1, avg_temp_a_pd2, avg_temp_a_pd3, avg_temp_a_pd4, avg_temp_a_pd5 FROM ("
+    + BUILD_REFINED_SQL
+    + ")"
+)
+
+CITY_VS_REFERENCE_DIFFERENCE_SQL = (
+    "WITH "
+    + TRUSTED_ROWS_CTE
+    + """,
+per_city AS (
+  SELECT fecha, ciudad, sum(CAST(round(temperature_2m * 1e6) AS HUGEINT)) AS s, count(*) AS n
+  FROM trusted GROUP BY fecha, ciudad
+),
+ref AS (SELECT fecha, s AS sr, n AS nr FROM per_city WHERE ciudad = 'Valdoria')
+SELECT p.fecha, p.ciudad,
+       sign(p.s * r.nr - r.sr * p.n) * ((abs(p.s * r.nr - r.sr * p.n) + 5000 * p.n * r.nr) // (10000 * p.n * r.nr)) / 1e2
+         AS diferencia_temp
+FROM per_city p JOIN ref r ON r.fecha = p.fecha
+WHERE p.ciudad != 'Valdoria'"""
+)
+
+READ_DB_TABLE_SQL = "SELECT * FROM db_readings"
+
+_BUSIEST_DAY = """
+(SELECT d FROM (SELECT CAST(date AS DATE) AS d, count(*) AS n FROM db_readings WHERE date IS NOT NULL GROUP BY d)
+ ORDER BY n DESC, d ASC LIMIT 1)"""
+
+READ_DB_DAY_SQL = (
+    "SELECT * FROM db_readings WHERE date >= CAST("
+    + _BUSIEST_DAY
+    + " AS TIMESTAMP) AND date < CAST("
+    + _BUSIEST_DAY
+    + " AS TIMESTAMP) + INTERVAL 1 DAY"
+)
+
+FILL_HOUR_GAPS_SQL = (
+    """
+WITH req AS (SELECT DISTINCT location_id, CAST(as_of - INTERVAL 1 DAY AS DATE) AS day FROM load_requests WHERE job = 'daily'),
+grid AS (SELECT location_id, CAST(day AS TIMESTAMP) + to_hours(h) AS date FROM req, range(0, 24) t(h))
+SELECT g.location_id, g.date, """
+    + ", ".join("r." + m for m in MEASURES)
+    + "\nFROM grid g LEFT JOIN db_readings r ON r.location_id = g.location_id AND r.date = g.date"
+)
+
+UNION_SOURCES_SQL = (
+    "WITH "
+    + TRUSTED_ROWS_CTE
+    + "\nSELECT 'files' AS origin, t.location_id, t.hour, "
+    + ", ".join("t." + m for m in MEASURES)
+    + "\nFROM trusted t JOIN locations s ON s.location_id = t.location_id WHERE s.source = 'csv'"
+    + "\nUNION ALL\nSELECT 'table' AS origin, location_id, CAST(date AS TIMESTAMPTZ) AS hour, "
+    + ", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE CAST({m} AS DOUBLE) END" for m in MEASURES)
+    + "\nFROM db_readings WHERE date IS NOT NULL"
+)
+
+FORECAST_LEAD_ERROR_SQL = (
+    "WITH "
+    + TRUSTED_ROWS_CTE
+    + ",\npairs AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT ciudad, '{f.name}' AS family, {k} AS lead, {f.column(k)} - {f.base} AS d FROM trusted"
+        for f in (MEASURE_LEADS[0][0], MEASURE_LEADS[6][0], MEASURE_LEADS[14][0])
+        for k in range(1, f.max_lead + 1)
+    )
+    + "\n)\nSELECT ciudad, family, CAST(lead AS INTEGER) AS lead, count(*) AS n, avg(abs(d)) AS mae, avg(d) AS bias"
+    + "\nFROM pairs GROUP BY ciudad, family, lead"
+)
+
+DEDUP_FORECAST_BLOCKS_SQL = """
+SELECT min(block_id) AS block_id, request_id, count(*) AS copies, min(received_at) AS first_received
+FROM api_blocks
+GROUP BY request_id, location_id, start_s, end_s, step_s, utc_offset_s, variables, series
+"""
+
+HOURLY_COVERAGE_SQL = (
+    "WITH "
+    + ACCEPTED_LINES_CTE
+    + """,
+dl AS (SELECT DISTINCT path, line_no FROM split),
+lines_ok AS (
+  SELECT s.location_id, t.hour, CAST(t.hour AS DATE) AS day,
+         ("""
+    + " AND ".join(f"t.{m} IS NOT NULL" for m in MEASURES)
+    + """) AS complete,
+         ("""
+    + " AND ".join(f"s.f[{i + 2}] = ''" for i in range(len(MEASURES)))
+    + """) AS empty
+  FROM split s JOIN typed t ON t.path = s.path AND t.line_no = s.line_no
+  WHERE t.hour IS NOT NULL AND s.location_id IS NOT NULL
+),
+per_hour AS (
+  SELECT location_id, day, hour, count(*) AS lines, bool_or(complete) AS any_complete, bool_and(empty) AS all_empty
+  FROM lines_ok GROUP BY location_id, day, hour
+)
+SELECT location_id, day, CAST(count(*) AS INTEGER) AS hours_present,
+       CAST(count(CASE WHEN any_complete THEN 1 END) AS INTEGER) AS hours_complete,
+       CAST(count(CASE WHEN all_empty THEN 1 END) AS INTEGER) AS hours_empty,
+       sum(lines) - count(*) AS extra_lines
+FROM per_hour GROUP BY location_id, day"""
+)

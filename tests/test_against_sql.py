@@ -23,6 +23,24 @@ CASES = [
     ("duplicate_hours", table.duplicate_hours, R.DUPLICATE_HOURS_SQL, 9),
     ("late_files", quality.late_files, R.LATE_FILES_SQL, 6),
     ("forecast_lead_error_daily", quality.forecast_lead_error_daily, R.FORECAST_LEAD_ERROR_DAILY_SQL, 6),
+    ("read_raw_csv", raw.read_raw_csv, R.READ_RAW_CSV_SQL, 9),
+    ("quarantine_bad_lines", raw.quarantine_bad_lines, R.QUARANTINE_BAD_LINES_SQL, 9),
+    ("tag_location", raw.tag_location, R.TAG_LOCATION_SQL, 9),
+    ("project_columns", raw.project_columns, R.PROJECT_COLUMNS_SQL, 9),
+    ("drop_incomplete", raw.drop_incomplete, R.DROP_INCOMPLETE_SQL, 9),
+    ("round_measure", raw.round_measure, R.ROUND_MEASURE_SQL, 9),
+    ("split_by_location", zones.split_by_location, R.SPLIT_BY_LOCATION_SQL, 9),
+    ("location_difference_rowwise", zones.location_difference_rowwise, R.LOCATION_DIFFERENCE_ROWWISE_SQL, 9),
+    ("compare_locations", zones.compare_locations, R.COMPARE_LOCATIONS_SQL, 9),
+    ("lead_history", zones.lead_history, R.LEAD_HISTORY_SQL, 9),
+    ("city_vs_reference_difference", zones.city_vs_reference_difference, R.CITY_VS_REFERENCE_DIFFERENCE_SQL, 9),
+    ("read_db_table", table.read_db_table, R.READ_DB_TABLE_SQL, 5),
+    ("read_db_day", table.read_db_day, R.READ_DB_DAY_SQL, 5),
+    ("fill_hour_gaps", table.fill_hour_gaps, R.FILL_HOUR_GAPS_SQL, 5),
+    ("union_sources", table.union_sources, R.UNION_SOURCES_SQL, 9),
+    ("forecast_lead_error", quality.forecast_lead_error, R.FORECAST_LEAD_ERROR_SQL, 6),
+    ("dedup_forecast_blocks", blocks.dedup_forecast_blocks, R.DEDUP_FORECAST_BLOCKS_SQL, 9),
+    ("hourly_coverage", quality.hourly_coverage, R.HOURLY_COVERAGE_SQL, 9),
 ]
 
 
