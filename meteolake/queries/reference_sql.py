@@ -440,3 +440,73 @@ SELECT location_id, day, CAST(count(*) AS INTEGER) AS hours_present,
        sum(lines) - count(*) AS extra_lines
 FROM per_hour GROUP BY location_id, day"""
 )
+
+# Decoded blocks: one row per block and hour of blocks whose arrays all match the axis.
+_DECODED_CTE = f"""
+axis AS (
+  SELECT *, CAST(CASE WHEN end_s > start_s AND step_s > 0 THEN ceil((end_s - start_s) / step_s) ELSE 0 END AS BIGINT) AS h
+  FROM api_blocks
+),
+valid AS (
+  SELECT * FROM axis WHERE h > 0 AND list_bool_and(list_transform(series, lambda x: len(x) = h))
+),
+decoded AS (
+  SELECT block_id, request_id, location_id, received_at, to_timestamp(start_s + j * step_s) AS hour,
+         {", ".join(
+             f"CASE WHEN list_position(variables, '{m}') > 0 AND NOT isnan(series[list_position(variables, '{m}')][j + 1])"
+             f" AND isfinite(series[list_position(variables, '{m}')][j + 1])"
+             f" THEN series[list_position(variables, '{m}')][j + 1] + 0.0 END AS {m}"
+             for m in MEASURES
+         )}
+  FROM (SELECT *, unnest(range(0, h)) AS j FROM valid)
+)"""
+
+DECODE_FORECAST_BLOCKS_SQL = "WITH " + _DECODED_CTE + "\nSELECT block_id, request_id, location_id, hour, " + ", ".join(MEASURES) + " FROM decoded"
+
+WRITE_CSV_BY_DAY_SQL = (
+    "WITH "
+    + _DECODED_CTE
+    + "\nSELECT location_id, CAST(hour AS DATE) AS day, count(*) AS rows, min(hour) AS first_hour, max(hour) AS last_hour"
+    + "\nFROM decoded GROUP BY location_id, CAST(hour AS DATE)"
+)
+
+BLOCK_INTEGRITY_SQL = """
+WITH axis AS (
+  SELECT *, CAST(CASE WHEN end_s > start_s AND step_s > 0 THEN ceil((end_s - start_s) / step_s) ELSE 0 END AS INTEGER) AS h
+  FROM api_blocks
+),
+firsts AS (
+  SELECT request_id, start_s, end_s, step_s, variables, series, min(block_id) AS first_id
+  FROM api_blocks GROUP BY request_id, start_s, end_s, step_s, variables, series
+)
+SELECT a.block_id, a.h AS hours, CAST(len(a.series) AS INTEGER) AS arrays,
+       NOT list_bool_and(list_transform(a.series, lambda x: len(x) = a.h)) AS short,
+       CAST(coalesce(list_sum(list_transform(a.series, lambda x: len(list_filter(x, lambda v: isnan(v))))), 0) AS BIGINT) AS nan_values,
+       CASE WHEN f.first_id < a.block_id THEN f.first_id END AS duplicate_of
+FROM axis a JOIN firsts f
+  ON f.request_id = a.request_id AND f.start_s = a.start_s AND f.end_s = a.end_s AND f.step_s = a.step_s
+ AND f.variables = a.variables AND f.series = a.series
+"""
+
+MISSING_LOCATION_DAYS_SQL = (
+    "WITH "
+    + TRUSTED_ROWS_CTE
+    + """,
+req AS (
+  SELECT r.location_id, CAST(d AS DATE) AS day
+  FROM load_requests r JOIN locations s ON s.location_id = r.location_id,
+       unnest(generate_series(CAST(r.as_of - to_days(r.days) AS DATE), CAST(r.as_of - INTERVAL 1 DAY AS DATE), INTERVAL 1 DAY)) t(d)
+  WHERE r.job IN ('daily', 'backfill') AND s.source = 'csv'
+),
+counts AS (SELECT location_id, day, count(*) AS requests FROM req GROUP BY location_id, day)
+SELECT c.location_id, c.day, c.requests FROM counts c
+WHERE NOT EXISTS (SELECT 1 FROM trusted t WHERE t.location_id = c.location_id AND t.fecha = c.day)"""
+)
+
+EXPORT_DB_TABLE_SQL = """
+WITH per_day AS (
+  SELECT location_id, CAST(date AS DATE) AS day, count(*) AS rows FROM db_readings WHERE date IS NOT NULL GROUP BY ALL
+),
+nulls AS (SELECT location_id, count(CASE WHEN date IS NULL THEN 1 END) AS null_dates FROM db_readings GROUP BY location_id)
+SELECT p.location_id, p.day, p.rows, n.null_dates FROM per_day p LEFT JOIN nulls n USING (location_id)
+"""

@@ -41,6 +41,11 @@ CASES = [
     ("forecast_lead_error", quality.forecast_lead_error, R.FORECAST_LEAD_ERROR_SQL, 6),
     ("dedup_forecast_blocks", blocks.dedup_forecast_blocks, R.DEDUP_FORECAST_BLOCKS_SQL, 9),
     ("hourly_coverage", quality.hourly_coverage, R.HOURLY_COVERAGE_SQL, 9),
+    ("decode_forecast_blocks", blocks.decode_forecast_blocks, R.DECODE_FORECAST_BLOCKS_SQL, 9),
+    ("write_csv_by_day", blocks.write_csv_by_day, R.WRITE_CSV_BY_DAY_SQL, 9),
+    ("block_integrity", blocks.block_integrity, R.BLOCK_INTEGRITY_SQL, 9),
+    ("missing_location_days", requests.missing_location_days, R.MISSING_LOCATION_DAYS_SQL, 9),
+    ("export_db_table", table.export_db_table, R.EXPORT_DB_TABLE_SQL, 9),
 ]
 
 
