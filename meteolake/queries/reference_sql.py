@@ -510,3 +510,94 @@ WITH per_day AS (
 nulls AS (SELECT location_id, count(CASE WHEN date IS NULL THEN 1 END) AS null_dates FROM db_readings GROUP BY location_id)
 SELECT p.location_id, p.day, p.rows, n.null_dates FROM per_day p LEFT JOIN nulls n USING (location_id)
 """
+
+EXPORT_DB_DAY_SQL = READ_DB_DAY_SQL
+
+FILTER_DAY_SQL = (
+    "WITH p AS ("
+    + PROJECT_COLUMNS_SQL
+    + """),
+top AS (SELECT fecha FROM p WHERE fecha IS NOT NULL GROUP BY fecha ORDER BY count(*) DESC, fecha ASC LIMIT 1)
+SELECT p.* FROM p JOIN top ON p.fecha = top.fecha"""
+)
+
+DAY_BOUNDS_SQL = """
+SELECT request_id, CAST(as_of - INTERVAL 1 DAY AS DATE) AS day,
+       timezone(tz, CAST(as_of - INTERVAL 1 DAY AS TIMESTAMP)) AS day_start,
+       timezone(tz, CAST(as_of AS TIMESTAMP)) AS day_end,
+       CAST((epoch(timezone(tz, CAST(as_of AS TIMESTAMP))) - epoch(timezone(tz, CAST(as_of - INTERVAL 1 DAY AS TIMESTAMP)))) / 3600 AS INTEGER) AS hours
+FROM load_requests WHERE tz IS NOT NULL
+"""
+
+DST_DAY_LENGTHS_SQL = """
+WITH z AS (SELECT DISTINCT timezone FROM cities),
+d AS (SELECT timezone, CAST(day AS DATE) AS day FROM z, unnest(generate_series(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY)) t(day)),
+h AS (
+  SELECT timezone, day,
+         CAST((epoch(timezone(timezone, CAST(day + INTERVAL 1 DAY AS TIMESTAMP))) - epoch(timezone(timezone, CAST(day AS TIMESTAMP)))) / 3600 AS INTEGER) AS hours
+  FROM d
+)
+SELECT timezone, day, hours FROM h WHERE hours != 24
+"""
+
+
+def _best_decoded(where: str) -> str:
+    """Latest delivery (then greatest block) per station-hour of the decoded rows matching ``where``."""
+    return (
+        "WITH "
+        + _DECODED_CTE
+        + f""",
+req AS (SELECT r.request_id, r.job, r.as_of, r.days, s.source FROM load_requests r JOIN locations s ON s.location_id = r.location_id),
+picked AS (
+  SELECT d.*, q.as_of, q.days FROM decoded d JOIN req q ON q.request_id = d.request_id WHERE {where}
+),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY location_id, hour ORDER BY received_at DESC, block_id DESC) AS rn FROM picked
+)"""
+    )
+
+
+def _busiest_as_of(source: str) -> str:
+    return f"""(SELECT r.as_of FROM api_blocks b JOIN load_requests r ON r.request_id = b.request_id
+  JOIN locations s ON s.location_id = r.location_id
+  WHERE r.job = 'daily' AND s.source = '{source}' GROUP BY r.as_of ORDER BY count(*) DESC, r.as_of LIMIT 1)"""
+
+
+BACKFILL_TO_RAW_SQL = (
+    _best_decoded(
+        "q.job = 'backfill' AND q.source = 'csv' AND CAST(d.hour AS DATE) >= CAST(q.as_of - to_days(q.days) AS DATE)"
+        " AND CAST(d.hour AS DATE) <= CAST(q.as_of - INTERVAL 1 DAY AS DATE)"
+    )
+    + "\nSELECT location_id, CAST(hour AS DATE) AS day, hour, "
+    + ", ".join(MEASURES)
+    + " FROM best WHERE rn = 1"
+)
+
+BACKFILL_TO_DB_SQL = (
+    _best_decoded(
+        "q.job = 'backfill' AND q.source = 'db' AND CAST(d.hour AS DATE) >= CAST(q.as_of - to_days(q.days) AS DATE)"
+        " AND CAST(d.hour AS DATE) <= CAST(q.as_of - INTERVAL 1 DAY AS DATE)"
+    )
+    + "\nSELECT location_id, CAST(timezone('UTC', hour) AS TIMESTAMP) AS date, "
+    + ", ".join(f"CAST({m} AS FLOAT) AS {m}" for m in MEASURES)
+    + " FROM best WHERE rn = 1"
+)
+
+INGEST_DAY_CSV_SQL = (
+    _best_decoded(
+        f"q.job = 'daily' AND q.source = 'csv' AND q.as_of = {_busiest_as_of('csv')}"
+        f" AND CAST(d.hour AS DATE) = CAST({_busiest_as_of('csv')} - INTERVAL 1 DAY AS DATE)"
+    )
+    + f""",
+stations AS (
+  SELECT DISTINCT r.location_id FROM load_requests r JOIN locations s ON s.location_id = r.location_id
+  WHERE r.job = 'daily' AND s.source = 'csv' AND r.as_of = {_busiest_as_of('csv')}
+),
+grid AS (
+  SELECT location_id, CAST(CAST({_busiest_as_of('csv')} - INTERVAL 1 DAY AS DATE) AS TIMESTAMPTZ) + to_hours(h) AS hour
+  FROM stations, range(0, 24) t(h)
+)
+SELECT g.location_id, g.hour, """
+    + ", ".join("b." + m for m in MEASURES)
+    + "\nFROM grid g LEFT JOIN (SELECT * FROM best WHERE rn = 1) b ON b.location_id = g.location_id AND b.hour = g.hour"
+)

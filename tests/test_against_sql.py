@@ -46,6 +46,13 @@ CASES = [
     ("block_integrity", blocks.block_integrity, R.BLOCK_INTEGRITY_SQL, 9),
     ("missing_location_days", requests.missing_location_days, R.MISSING_LOCATION_DAYS_SQL, 9),
     ("export_db_table", table.export_db_table, R.EXPORT_DB_TABLE_SQL, 9),
+    ("export_db_day", table.export_db_day, R.EXPORT_DB_DAY_SQL, 5),
+    ("filter_day", raw.filter_day, R.FILTER_DAY_SQL, 9),
+    ("day_bounds", requests.day_bounds, R.DAY_BOUNDS_SQL, 9),
+    ("dst_day_lengths", requests.dst_day_lengths, R.DST_DAY_LENGTHS_SQL, 9),
+    ("backfill_to_raw", blocks.backfill_to_raw, R.BACKFILL_TO_RAW_SQL, 9),
+    ("backfill_to_db", blocks.backfill_to_db, R.BACKFILL_TO_DB_SQL, 5),
+    ("ingest_day_csv", blocks.ingest_day_csv, R.INGEST_DAY_CSV_SQL, 9),
 ]
 
 
