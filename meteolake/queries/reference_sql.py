@@ -601,3 +601,55 @@ SELECT g.location_id, g.hour, """
     + ", ".join("b." + m for m in MEASURES)
     + "\nFROM grid g LEFT JOIN (SELECT * FROM best WHERE rn = 1) b ON b.location_id = g.location_id AND b.hour = g.hour"
 )
+
+EXPORT_DRIFT_SQL = (
+    "WITH "
+    + TRUSTED_ROWS_CTE
+    + """,
+file_rows AS (
+  SELECT t.* FROM trusted t JOIN locations s ON s.location_id = t.location_id WHERE s.source = 'db'
+),
+latest AS (
+  SELECT location_id, date, max(loaded_at) AS last FROM db_readings WHERE date IS NOT NULL GROUP BY location_id, date
+),
+tab AS (
+  SELECT r.location_id, r.date, count(DISTINCT ("""
+    + ", ".join(f"coalesce(CAST(r.{m} AS VARCHAR), 'null')" for m in MEASURES)
+    + """)) > 1 AS ambiguous, """
+    + ", ".join(f"min(r.{m}) AS {m}" for m in MEASURES)
+    + """
+  FROM db_readings r JOIN latest l ON l.location_id = r.location_id AND l.date = r.date AND l.last = r.loaded_at
+  GROUP BY r.location_id, r.date
+),
+both_sides AS (
+  SELECT coalesce(f.location_id, t.location_id) AS location_id,
+         coalesce(CAST(timezone('UTC', f.hour) AS TIMESTAMP), t.date) AS date,
+         f.location_id IS NOT NULL AS in_file, t.location_id IS NOT NULL AS in_table,
+         (t.ambiguous OR """
+    + " OR ".join(
+        f"t.{m} IS NULL OR isnan(t.{m}) OR abs(f.{m} - CAST(t.{m} AS DOUBLE)) > 0.0001" for m in MEASURES
+    )
+    + """) AS differs
+  FROM file_rows f FULL OUTER JOIN tab t
+    ON t.location_id = f.location_id AND t.date = CAST(timezone('UTC', f.hour) AS TIMESTAMP)
+)
+SELECT location_id, CAST(date AS DATE) AS fecha,
+       CAST(count(CASE WHEN in_file THEN 1 END) AS INTEGER) AS file_hours,
+       CAST(count(CASE WHEN in_table THEN 1 END) AS INTEGER) AS table_hours,
+       CAST(count(CASE WHEN in_file AND in_table AND differs THEN 1 END) AS INTEGER) AS differing
+FROM both_sides GROUP BY location_id, CAST(date AS DATE)"""
+)
+
+REPLACE_CSV_DAY_SQL = (
+    "WITH "
+    + _DECODED_CTE
+    + """,
+top AS (SELECT CAST(hour AS DATE) AS d FROM decoded GROUP BY d ORDER BY count(*) DESC, d ASC LIMIT 1),
+files AS (SELECT location_id, CAST(hour AS DATE) AS day, count(*) AS rows FROM decoded GROUP BY ALL),
+early AS (
+  SELECT location_id, CAST(hour AS DATE) AS day, count(*) AS rows FROM decoded
+  WHERE CAST(hour AS DATE) = (SELECT d FROM top) AND hour(hour) < 5 GROUP BY ALL
+)
+SELECT f.location_id, f.day, coalesce(e.rows, f.rows) AS rows
+FROM files f LEFT JOIN early e ON e.location_id = f.location_id AND e.day = f.day"""
+)

@@ -53,6 +53,8 @@ CASES = [
     ("backfill_to_raw", blocks.backfill_to_raw, R.BACKFILL_TO_RAW_SQL, 9),
     ("backfill_to_db", blocks.backfill_to_db, R.BACKFILL_TO_DB_SQL, 5),
     ("ingest_day_csv", blocks.ingest_day_csv, R.INGEST_DAY_CSV_SQL, 9),
+    ("export_drift", table.export_drift, R.EXPORT_DRIFT_SQL, 9),
+    ("replace_csv_day", blocks.replace_csv_day, R.REPLACE_CSV_DAY_SQL, 9),
 ]
 
 
