@@ -33,7 +33,7 @@ def _stations(spark):
         "location_id BIGINT, city_id BIGINT, source STRING, request_tz STRING",
     )
     cities = spark.createDataFrame(
-        [(10, "Medellin", "medellin", "America/Bogota"), (20, "Londres", "londres", "Europe/London")],
+        [(10, "Alta", "alta", "America/Bogota"), (20, "Baja", "baja", "Europe/London")],
         "city_id BIGINT, label STRING, slug STRING, timezone STRING",
     )
     return station_cities(locations, cities)
@@ -62,32 +62,32 @@ def _golden(spark):
     ]
     return _raw(
         spark,
-        [("raw/medellin/st1/weather_2024-03-01.csv", med, T0), ("raw/londres/st2/weather_2024-03-01.csv", lon, T0)],
+        [("raw/alta/st1/weather_2024-03-01.csv", med, T0), ("raw/baja/st2/weather_2024-03-01.csv", lon, T0)],
     )
 
 
 def test_golden_trusted_and_refined(spark):
     trusted = trusted_rows(_golden(spark), _stations(spark))
     assert trusted.count() == 5
-    refined = {r["fecha"]: r for r in daily.refined_daily(trusted, ("Medellin", "Londres"), ("med", "lon")).collect()}
+    refined = {r["fecha"]: r for r in daily.refined_daily(trusted, ("Alta", "Baja"), ("alt", "baj")).collect()}
     d1, d2 = refined[dt.date(2024, 3, 1)], refined[dt.date(2024, 3, 2)]
-    assert (d1["avg_temp_med"], d1["avg_viento_med"], d1["avg_rain_med"]) == (21.0, 5.0, 0.13)
-    assert (d1["avg_temp_lon"], d1["avg_viento_lon"], d1["avg_rain_lon"]) == (12.5, 13.0, 1.01)
+    assert (d1["avg_temp_alt"], d1["avg_viento_alt"], d1["avg_rain_alt"]) == (21.0, 5.0, 0.13)
+    assert (d1["avg_temp_baj"], d1["avg_viento_baj"], d1["avg_rain_baj"]) == (12.5, 13.0, 1.01)
     assert d1["diferencia_temp"] == 8.5
-    assert d2["avg_temp_med"] is None and d2["diferencia_temp"] is None
-    assert (d2["avg_temp_lon"], d2["avg_viento_lon"], d2["avg_rain_lon"]) == (-0.13, 8.0, 0.0)
+    assert d2["avg_temp_alt"] is None and d2["diferencia_temp"] is None
+    assert (d2["avg_temp_baj"], d2["avg_viento_baj"], d2["avg_rain_baj"]) == (-0.13, 8.0, 0.0)
 
 
 def test_rowwise_difference_is_null_when_rows_have_one_city(spark):
     trusted = trusted_rows(_golden(spark), _stations(spark))
-    rows = daily.location_difference_rowwise(trusted, ("Medellin", "Londres")).collect()
+    rows = daily.location_difference_rowwise(trusted, ("Alta", "Baja")).collect()
     assert len(rows) == 2 and all(r["diferencia_temp"] is None for r in rows)
 
 
 def test_swapping_cities_negates_difference(spark):
     trusted = trusted_rows(_golden(spark), _stations(spark))
-    ab = {r[0]: r[1] for r in daily.location_difference(trusted, ("Medellin", "Londres")).collect()}
-    ba = {r[0]: r[1] for r in daily.location_difference(trusted, ("Londres", "Medellin")).collect()}
+    ab = {r[0]: r[1] for r in daily.location_difference(trusted, ("Alta", "Baja")).collect()}
+    ba = {r[0]: r[1] for r in daily.location_difference(trusted, ("Baja", "Alta")).collect()}
     assert all((ab[k] is None and ba[k] is None) or ab[k] == -ba[k] for k in ab)
 
 
@@ -96,16 +96,16 @@ def test_bad_header_rejects_whole_file_and_latest_file_wins(spark):
     early = T0
     late = T0 + dt.timedelta(days=3)
     files = [
-        ("raw/medellin/st1/weather_2024-03-01.csv", [RAW_HEADER, _line("2024-03-01 05:00:00+00:00", 1, 1, 1)], early),
-        ("raw/medellin/st1/day=2024-03-01/part-00000.csv", ["\ufeff" + RAW_HEADER, _line("2024-03-01 05:00:00+00:00", 2, 2, 2)], late),
-        ("raw/medellin/st1/weather_2024-03-02.csv", [swapped, _line("2024-03-02 05:00:00+00:00", 3, 3, 3)], late),
-        ("raw/medellin/st9/weather_2024-03-01.csv", [RAW_HEADER, _line("2024-03-01 05:00:00+00:00", 4, 4, 4)], late),
+        ("raw/alta/st1/weather_2024-03-01.csv", [RAW_HEADER, _line("2024-03-01 05:00:00+00:00", 1, 1, 1)], early),
+        ("raw/alta/st1/day=2024-03-01/part-00000.csv", ["\ufeff" + RAW_HEADER, _line("2024-03-01 05:00:00+00:00", 2, 2, 2)], late),
+        ("raw/alta/st1/weather_2024-03-02.csv", [swapped, _line("2024-03-02 05:00:00+00:00", 3, 3, 3)], late),
+        ("raw/alta/st9/weather_2024-03-01.csv", [RAW_HEADER, _line("2024-03-01 05:00:00+00:00", 4, 4, 4)], late),
     ]
     rows = trusted_rows(_raw(spark, files), _stations(spark)).collect()
     assert [(r["location_id"], r["temperature_2m"]) for r in rows] == [(1, 2.0)]
     problems = {r["path"]: r["problem"] for r in raw.validate_headers(_raw(spark, files)).collect()}
-    assert problems["raw/medellin/st1/day=2024-03-01/part-00000.csv"] == "bom"
-    assert problems["raw/medellin/st1/weather_2024-03-02.csv"] == "columns"
+    assert problems["raw/alta/st1/day=2024-03-01/part-00000.csv"] == "bom"
+    assert problems["raw/alta/st1/weather_2024-03-02.csv"] == "columns"
 
 
 def test_measure_and_instant_parsing(spark):
