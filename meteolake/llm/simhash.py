@@ -90,13 +90,14 @@ class Forest:
         return np.array(members, np.int64), np.array([self.root(x) for x in members], np.int64)
 
 
-def link_within(points: np.ndarray, at: np.ndarray, reach: int, forest: Forest, alike=None) -> None:
+def link_within(points: np.ndarray, at: np.ndarray, reach: int, forest: Forest, alike: Callable | None = None) -> None:
     """Connect the positions ``at`` whose points differ in at most ``reach`` bits.
 
     A node of the tree splits its points by distance to a vantage point; those
     closer than ``reach`` to the boundary go to both sides.  Sets that no
     longer split are searched outwards from each point, and points once
-    reached are not compared again.  ``alike(a, b)`` may turn a pair down.
+    reached are not compared again.  ``alike(a, b)`` may turn pairs down: it
+    takes two equally long arrays of positions.
     """
     sets = [at]
     while sets:
@@ -106,7 +107,8 @@ def link_within(points: np.ndarray, at: np.ndarray, reach: int, forest: Forest,
             middle = int(np.median(distance))
             # Of a pair across the boundary, both ends lie within reach of it.
             inner, outer = at[distance <= middle + reach // 2], at[distance > middle - (reach + 1) // 2]
-            if max(len(inner), len(outer)) < 0.9 * len(at):
+            # Both sides hold the boundary, so a split has to save comparisons.
+            if len(inner) ** 2 + len(outer) ** 2 < 0.8 * len(at) ** 2:
                 sets += [inner, outer]
                 continue
         while len(at):
@@ -114,8 +116,8 @@ def link_within(points: np.ndarray, at: np.ndarray, reach: int, forest: Forest,
             while len(front) and len(at):
                 point = int(front[0])
                 near = np.bitwise_count(points[at] ^ points[point]) <= reach
-                if alike:
-                    near[near] = [alike(point, other) for other in at[near].tolist()]
+                if alike and near.any():
+                    near[near] = alike(np.full(near.sum(), point), at[near])
                 found = at[near]
                 forest.join(zip(repeat(point), found.tolist()))
                 at, front = at[~near], np.concatenate([front[1:], found])
@@ -134,7 +136,7 @@ def link_fingerprints(prints: DataFrame, reach: int, similar: Callable[[str, str
     carried = ["node", "fingerprint", *["text"] * bool(similar)]
     shards = (
         prints.select(*carried, F.posexplode(bands).alias("band", "value"), shells.alias("shells"))
-        .select(*carried, F.xxhash64("band", "value").alias("tree"), F.explode("shells").alias("shell"))
+        .select(*carried, "band", F.xxhash64("band", "value").alias("tree"), F.explode("shells").alias("shell"))
         .repartition("tree", "shell")
         .sortWithinPartitions("tree", "shell")
     )
@@ -145,15 +147,25 @@ def link_fingerprints(prints: DataFrame, reach: int, similar: Callable[[str, str
             tree, shell = table["tree"].to_numpy(), table["shell"].to_numpy()
             starts = np.flatnonzero(np.r_[True, (tree[1:] != tree[:-1]) | (shell[1:] != shell[:-1])])
             sizes, forest = np.diff(np.r_[starts, len(nodes)]), Forest(len(nodes))
-            texts = table["text"].to_pylist() if similar else None
-
-            def alike(a: int, b: int) -> bool:
-                return forest.root(a) == forest.root(b) or similar(texts[a], texts[b])
-
-            group = np.repeat(np.where(sizes <= LEAF, np.arange(len(sizes)), -1), sizes)
-            for k in range(1, min(LEAF, sizes.max(initial=0))):  # small groups side by side
-                near = np.flatnonzero((group[k:] == group[:-k]) & (group[k:] >= 0) & (np.bitwise_count(points[k:] ^ points[:-k]) <= reach)).tolist()
-                forest.join((i, i + k) for i in near if not similar or alike(i, i + k))
+            texts, band = table["text"].to_pylist() if similar else None, table["band"].to_numpy()
+
+            def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+                """Compare the texts of each pair in the first band it shares, and only there."""
+                apart, here = points[a] ^ points[b], np.ones(len(a), bool)
+                for k, (low, high) in enumerate(zip(cuts, cuts[1:-1])):
+                    here &= (band[a] <= k) | (apart >> np.uint64(low) & np.uint64((1 << high - low) - 1) != 0)
+                here[here] = [forest.root(x) == forest.root(y) or similar(texts[x], texts[y]) for x, y in zip(a[here].tolist(), b[here].tolist())]
+                return here
+
+            # Small groups side by side: each row with the k-th row after it.
+            rest = np.repeat(np.where(sizes <= LEAF, starts + sizes, 0), sizes) - np.arange(len(nodes))
+            rows, k = np.flatnonzero(rest > 1), 1
+            while len(rows):
+                near = rows[np.bitwise_count(points[rows] ^ points[rows + k]) <= reach]
+                near = near[alike(near, near + k)] if similar and len(near) else near
+                forest.join(zip(near.tolist(), (near + k).tolist()))
+                k += 1
+                rows = rows[rest[rows] > k]
             for g in np.flatnonzero(sizes > LEAF):
                 link_within(points, np.arange(starts[g], starts[g] + sizes[g]), reach, forest, alike if similar else None)
             members, roots = forest.edges()
