@@ -9,7 +9,11 @@ realistic scale), and the rounded mean is derived with integer arithmetic:
 
     round(S / n, 2) = sign(S) * ((|S| + 5000 n) div (10000 n)) / 100
 
-The aggregate buffers are a decimal sum and a count, so Spark keeps the
+Values of 1e12 and more (fill values of broken sensors, as a rule) do not fit
+and are summed as doubles beside the exact sum; a mean that contains one is
+the double mean, whose last digits are beyond the 2 decimals anyway.
+
+The aggregate buffers are these sums and a count, so Spark keeps the
 partial (map-side) hash aggregate and the result is independent of how rows
 are split between tasks.
 
@@ -25,6 +29,7 @@ from pyspark.sql import functions as F
 
 MICRO_PER_UNIT = 1_000_000
 EXACT_SUM_TYPE = "DECIMAL(38,0)"
+LARGE = "1e12"
 
 
 def q(name: str) -> str:
@@ -43,8 +48,14 @@ def micro_units_sql(x: str) -> str:
 
 
 def micro_sum(x: str) -> Column:
-    """Exact sum of the micro-units of SQL expression ``x`` (an aggregate)."""
-    return F.expr(f"CAST(sum({micro_units_sql(x)}) AS {EXACT_SUM_TYPE})")
+    """Sum of SQL expression ``x`` (an aggregate): exact micro-units, and large values apart."""
+    exact = micro_units_sql(f"CASE WHEN abs({x}) < {LARGE} THEN {x} END")
+    large = f"CASE WHEN abs({x}) >= {LARGE} THEN {x} END"
+    return F.expr(f"named_struct('exact', CAST(sum({exact}) AS {EXACT_SUM_TYPE}), 'large', sum({large}))")
+
+
+def _double_mean_sql(total: str, count: str) -> str:
+    return f"(coalesce(CAST({total}.exact AS DOUBLE), 0D) / 1e6 + coalesce({total}.large, 0D)) / {count}"
 
 
 def rounded_ratio_sql(num: str, den: str, scale: int = 2, unit: int = MICRO_PER_UNIT) -> str:
@@ -67,9 +78,12 @@ def rounded_ratio_sql(num: str, den: str, scale: int = 2, unit: int = MICRO_PER_
     )
 
 
-def rounded_mean(sum_micro: str, count: str, scale: int = 2) -> Column:
-    """Rounded mean from an exact micro-unit sum and a row count (SQL expressions)."""
-    return F.expr(rounded_ratio_sql(sum_micro, count, scale))
+def rounded_mean(total: str, count: str, scale: int = 2) -> Column:
+    """Rounded mean from a :func:`micro_sum` and a row count (names of columns)."""
+    return F.expr(
+        f"CASE WHEN {total}.large IS NULL THEN {rounded_ratio_sql(f'{total}.exact', count, scale)} "
+        f"ELSE round({_double_mean_sql(total, count)}, {scale}) END"
+    )
 
 
 def rounded_mean_difference(sum_a: str, n_a: str, sum_b: str, n_b: str, scale: int = 2) -> Column:
@@ -80,12 +94,23 @@ def rounded_mean_difference(sum_a: str, n_a: str, sum_b: str, n_b: str, scale: i
     """
     na = f"CAST({n_a} AS {EXACT_SUM_TYPE})"
     nb = f"CAST({n_b} AS {EXACT_SUM_TYPE})"
-    num = f"CAST({sum_a} * {nb} - {sum_b} * {na} AS {EXACT_SUM_TYPE})"
-    return F.expr(f"CASE WHEN {na} > 0 AND {nb} > 0 THEN {rounded_ratio_sql(num, f'{na} * {nb}', scale)} END")
+    num = f"CAST({sum_a}.exact * {nb} - {sum_b}.exact * {na} AS {EXACT_SUM_TYPE})"
+    return F.expr(
+        f"CASE WHEN {na} > 0 AND {nb} > 0 THEN CASE WHEN {sum_a}.large IS NULL AND {sum_b}.large IS NULL "
+        f"THEN {rounded_ratio_sql(num, f'{na} * {nb}', scale)} "
+        f"ELSE round({_double_mean_sql(sum_a, n_a)} - {_double_mean_sql(sum_b, n_b)}, {scale}) END END"
+    )
 
 
 def round_decimal_text(text: str | Column, scale: int = 2) -> Column:
     """Round the decimal value a text spells (not its binary double) half away from zero."""
-    t = F.col(text) if isinstance(text, str) else text
-    d = t.try_cast("decimal(38,18)")
-    return (F.round(d, scale) + F.lit(0)).cast("double") + F.lit(0.0)
+    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    # Rounding half away from zero looks at one digit only; a cast that rounded
+    # the later ones first could turn 1.00499... into 1.005.
+    cut = F.regexp_replace(t, rf"^([+-]?[0-9]*\.[0-9]{{{scale + 1}}})[0-9]+$", "$1")
+    exact = F.coalesce(cut.try_cast(f"decimal(38,{scale + 1})"), t.try_cast("decimal(38,18)"))
+    written = F.when(t.rlike("[eE]"), t.try_cast("decimal(38,18)")).otherwise(exact)
+    large = t.try_cast("double")  # beyond a decimal's range a double has no fraction
+    return F.coalesce(
+        (F.round(written, scale) + F.lit(0)).cast("double"), F.when(F.abs(large) < float("inf"), large)
+    ) + F.lit(0.0)

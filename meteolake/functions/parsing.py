@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from meteolake.schema import BYTE_ORDER_MARK, MEASURES, RAW_COLUMNS, RAW_HEADER
 
-# A plain decimal number, optionally signed, with an optional exponent.  The
-# digit counts are bounded so that every match is a finite double.
+# A plain decimal number, optionally signed, with an optional exponent.
 # Possessive quantifiers keep the match linear (no backtracking).
-DECIMAL_PATTERN = r"^[+-]?+(?:[0-9]{1,300}+(?:[.][0-9]*+)?+|[.][0-9]++)(?:[eE][+-]?+[0-9]{1,2}+)?+$"
-_NUMBER = r" *+[+-]?+(?:[0-9]{1,300}+(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]{1,2}+)?+ *+"
+DECIMAL_PATTERN = r"^[+-]?+(?:[0-9]++(?:[.][0-9]*+)?+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+$"
+# The usual case: so few digits that the value is surely a finite double.
+SHORT_DECIMAL_PATTERN = r"^[+-]?+(?:[0-9]{1,200}+(?:[.][0-9]*+)?+|[.][0-9]++)(?:[eE][+-]?+[0-9]{1,2}+)?+$"
 
 # An instant written as 'yyyy-MM-dd HH:mm:ss' (or with 'T' between day and
 # time), optionally followed by an offset such as '+00:00', '-05:00' or 'Z'.
@@ -24,9 +24,6 @@ _INSTANT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{
 INSTANT_PATTERN = "^" + _INSTANT + "$"
 OFFSET_SUFFIX_PATTERN = r"([+-][0-9]{2}:[0-9]{2}|Z)$"
 
-# A complete data line: an instant and 22 numbers, blanks allowed around fields.
-COMPLETE_LINE_PATTERN = "^ *+" + _INSTANT + " *+" + ("," + _NUMBER) * 22 + "$"
-
 # Station directory in a raw path: 'st<id>' (or 'st=<id>' in partitioned layouts).
 STATION_PATTERN = r"(?:^|/)st=?([0-9]+)(?:/|$)"
 # Day carried by a raw file path: 'weather_<day>.csv' or a 'day=<day>' directory.
@@ -46,17 +43,24 @@ def finite_or_null(x: str | Column) -> Column:
 def parse_measure(text: str | Column) -> Column:
     """Read a measure field: trimmed decimal text -> DOUBLE, anything else NULL.
 
-    Empty fields, junk tokens, 'NaN' and 'inf' give NULL; -0 gives 0.0.  The
-    pattern admits only finite values, and the expression never fails.
+    Empty fields, junk tokens, 'NaN', 'inf' and numbers too large for a double
+    give NULL; -0 gives 0.0.  The expression never fails.
     """
     t = F.trim(_col(text))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double") + F.lit(0.0))
+    value = t.try_cast("double") + F.lit(0.0)
+    return F.when(t.rlike(SHORT_DECIMAL_PATTERN), value).when(
+        t.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value
+    )
 
 
 def parse_measure_sql(field: str) -> str:
     """SQL text of :func:`parse_measure` for a field given as SQL (built in one call)."""
     t = f"trim({field})"
-    return f"CASE WHEN {t} RLIKE '{DECIMAL_PATTERN}' THEN try_cast({t} AS DOUBLE) + 0.0D END"
+    value = f"try_cast({t} AS DOUBLE) + 0.0D"
+    return (
+        f"CASE WHEN {t} RLIKE '{SHORT_DECIMAL_PATTERN}' THEN {value} "
+        f"WHEN {t} RLIKE '{DECIMAL_PATTERN}' AND abs({value}) < double('Infinity') THEN {value} END"
+    )
 
 
 def field_sql(array: str, index: int) -> str:
@@ -78,16 +82,6 @@ def parse_instant(text: str | Column) -> Column:
     return F.when(t.rlike(INSTANT_PATTERN), with_offset.try_cast("timestamp"))
 
 
-def is_complete_line(text: str | Column) -> Column:
-    """True for a data line with a valid instant and 22 numeric measures.
-
-    One pattern match over the whole line; it lets a filter run before the
-    line is split and parsed, so the parsing is done once per kept line.
-    """
-    t = _col(text)
-    return t.rlike(COMPLETE_LINE_PATTERN) & parse_instant(F.trim(F.substring_index(t, ",", 1))).isNotNull()
-
-
 def station_from_path(path: str | Column) -> Column:
     """Station id taken from the 'st<id>' segment of a raw path, else NULL."""
     digits = F.regexp_extract(_col(path), STATION_PATTERN, 1)

@@ -6,11 +6,10 @@ than Spark's CSV reader) keeps the path and line number of every value, lets
 a bad header reject its whole file instead of silently binding columns by
 position, and lets bad lines be reported instead of dropped.
 
-File-level facts (the header and when the file landed) come from a per-file
-aggregate joined back to the lines by path.  Lines are spread by path once
-(:func:`by_file`); the aggregate and the join then reuse that partitioning,
-so the lines cross the network a single time and all parsing runs in
-parallel tasks.  A file holds one station-day, so no path is ever hot.
+File-level facts (whether the header is right, when the file landed) come from
+aggregates that carry no data lines; the lines meet them in one join by path
+and all parsing runs in parallel tasks.  A file holds one station-day, so no
+path is ever hot.
 """
 
 from __future__ import annotations
@@ -34,30 +33,15 @@ from meteolake.schema import MEASURES, RAW_COLUMNS
 FIELD_COUNT = len(RAW_COLUMNS)
 
 
-def by_file(raw_lines: DataFrame) -> DataFrame:
-    """Raw lines hash-partitioned by path (one exchange shared by every file-level step)."""
-    return raw_lines.repartition("path")
-
-
-def raw_files(raw_lines: DataFrame) -> DataFrame:
-    """One row per file: path, header text (NULL without line 0), landed_at, data_lines."""
-    return raw_lines.groupBy("path").agg(
-        F.max(F.when(F.col("line_no") == 0, F.col("text"))).alias("header"),
-        F.max("modified_at").alias("landed_at"),
-        F.count(F.when(F.col("line_no") > 0, F.lit(1))).alias("data_lines"),
-    )
-
-
 def validate_headers(raw_lines: DataFrame) -> DataFrame:
     """Per file: header, problem (NULL, 'bom', 'order', 'columns'), ok, data_lines.
 
     Copies of one (path, line_no) row count once.
     """
-    distinct_lines = raw_lines.select("path", "line_no", "text").dropDuplicates(["path", "line_no"])
-    files = distinct_lines.groupBy("path").agg(
-        F.max(F.when(F.col("line_no") == 0, F.col("text"))).alias("header"),
-        F.count(F.when(F.col("line_no") > 0, F.lit(1))).alias("data_lines"),
-    )
+    # Only headers carry text into the shuffle; other lines count as numbers.
+    headers = raw_lines.where("line_no = 0").groupBy("path").agg(F.max("text").alias("header"))
+    counts = raw_lines.groupBy("path").agg(F.count_distinct(F.when(F.col("line_no") > 0, F.col("line_no"))).alias("data_lines"))
+    files = counts.join(headers, "path", "left")
     problem = F.when(F.col("header").isNotNull(), header_problem("header")).otherwise(F.lit("columns"))
     return files.select(
         "path",
@@ -68,37 +52,34 @@ def validate_headers(raw_lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_files(raw_lines: DataFrame) -> DataFrame:
+def accepted_files(raw_lines: DataFrame, stations: DataFrame | None = None) -> DataFrame:
     """(path, landed_at, file_station) of files whose header, minus one BOM, is standard.
 
-    The header is checked on its own line before aggregating, so the per-file
-    aggregate carries only a flag and a time (hash aggregate).  The station
-    id is read from the path once per file rather than once per line.
+    Headers are read by themselves and landing times without any text, so the
+    check never moves data lines.  With ``stations``, only their files.
     """
-    is_header = F.col("line_no") == 0
-    files = raw_lines.groupBy("path").agg(
-        F.max(F.when(is_header, header_is_standard("text"))).alias("header_ok"),
-        F.max("modified_at").alias("landed_at"),
-        # Evaluated on the header line only; as an aggregate result it is not
-        # pushed back down to every line by the optimizer.
-        F.max(F.when(is_header, station_from_path("path"))).alias("file_station"),
+    headers = (
+        raw_lines.where("line_no = 0")
+        .groupBy("path")
+        .agg(F.max(header_is_standard("text")).alias("header_ok"))
+        .where("header_ok")
+        .select("path", station_from_path("path").alias("file_station"))
     )
-    return files.where(F.col("header_ok")).select("path", "landed_at", "file_station")
+    if stations is not None:
+        headers = headers.join(stations.select(F.col("location_id").alias("file_station")), "file_station", "left_semi")
+    landed = raw_lines.groupBy("path").agg(F.max("modified_at").alias("landed_at"))
+    return headers.join(landed, "path").select("path", "landed_at", "file_station")
 
 
-def accepted_lines(raw_lines: DataFrame, dedupe: bool = True, line_filter: Column | None = None) -> DataFrame:
+def accepted_lines(raw_lines: DataFrame, dedupe: bool = True, stations: DataFrame | None = None) -> DataFrame:
     """Data lines (line_no > 0) of files whose header is the standard one.
 
     Adds ``landed_at`` (the file's latest modification time) and ``fields``
     (the line split on commas).  With ``dedupe``, copies of one
-    (path, line_no) row are kept once.  ``line_filter`` is applied to the
-    lines before they meet the file table.
+    (path, line_no) row are kept once.  With ``stations``, lines of other
+    stations are dropped before anything is parsed.
     """
-    spread = by_file(raw_lines)
-    lines = spread.where(F.col("line_no") > 0)
-    if line_filter is not None:
-        lines = lines.where(line_filter)
-    lines = lines.join(accepted_files(spread), "path", "inner")
+    lines = raw_lines.where(F.col("line_no") > 0).join(accepted_files(raw_lines, stations), "path", "inner")
     if dedupe:
         lines = lines.dropDuplicates(["path", "line_no"])
     return lines.withColumn("fields", split_fields("text"))
@@ -199,7 +180,7 @@ def parsed_lines(raw_lines: DataFrame, dedupe: bool = False) -> DataFrame:
     )
 
 
-def complete_lines(raw_lines: DataFrame) -> DataFrame:
+def complete_lines(raw_lines: DataFrame, stations: DataFrame | None = None) -> DataFrame:
     """Accepted lines, parsed once, with a ``complete`` flag.
 
     A line is complete with a station id, a valid instant and all 22
@@ -208,7 +189,7 @@ def complete_lines(raw_lines: DataFrame) -> DataFrame:
     it: a filter here would be pushed below the projection and re-evaluate
     the parsing once per measure.
     """
-    lines = with_station(accepted_lines(raw_lines, dedupe=False))
+    lines = with_station(accepted_lines(raw_lines, dedupe=False, stations=stations))
     parsed = lines.select(
         "path",
         "line_no",

@@ -16,12 +16,9 @@ PROVENANCE = ["src_landed_at", "src_path", "src_line_no"]
 
 def trusted_with_provenance(raw_lines: DataFrame, stations: DataFrame) -> DataFrame:
     """Trusted rows plus the landing time, path and line number of the chosen line."""
-    best = latest_per_station_hour(complete_lines(raw_lines))
-    tagged = best.join(
-        stations.where(F.col("ciudad").isNotNull()).select("location_id", "ciudad"),
-        "location_id",
-        "inner",
-    )
+    known = stations.where(F.col("ciudad").isNotNull()).select("location_id", "ciudad")
+    best = latest_per_station_hour(complete_lines(raw_lines, stations=known))
+    tagged = best.join(known, "location_id", "inner")
     return tagged.select(
         utc_day("hour").alias("fecha"),
         "hour",
@@ -43,8 +40,8 @@ def trusted_rows(raw_lines: DataFrame, stations: DataFrame) -> DataFrame:
     greatest path and line number); stations unknown to ``stations`` are
     dropped and the rest are tagged with their city label.
 
-    Plan: one shuffle by path for the file-level header check (or a
-    broadcast of the per-file table when it is small), one shuffle by
-    (location_id, hour) for the choice, and a broadcast of the station table.
+    Plan: the per-file table (headers, landing times, wanted stations) is made
+    without moving data lines and joined to them once, by path; then one
+    shuffle by (location_id, hour) for the choice.
     """
     return trusted_with_provenance(raw_lines, stations).select(*TRUSTED_COLUMNS)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from meteolake.operators.daily import refined_daily
 from meteolake.operators.trusted import trusted_with_provenance
 from meteolake.schema import TRUSTED_COLUMNS, TRUSTED_SCHEMA, refined_schema
+from meteolake.sources.tables import path_missing
 
 ZONE_SCHEMA = T.StructType(
     [
@@ -38,7 +39,9 @@ def ensure_trusted_zone(spark: SparkSession, trusted_path: str) -> None:
     """Create an empty trusted zone folder when none exists yet."""
     try:
         spark.read.schema(ZONE_SCHEMA).parquet(trusted_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         spark.createDataFrame([], ZONE_SCHEMA).write.mode("ignore").partitionBy("fecha").parquet(trusted_path)
 
 

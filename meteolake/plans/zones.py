@@ -18,6 +18,7 @@ from meteolake.operators.daily import refined_daily
 from meteolake.operators.raw import validate_headers
 from meteolake.operators.trusted import trusted_with_provenance
 from meteolake.schema import TRUSTED_COLUMNS, TRUSTED_SCHEMA, refined_columns, refined_schema
+from meteolake.sources.tables import path_missing
 
 
 @dataclass
@@ -125,7 +126,9 @@ def read_latest_result(spark: SparkSession, refined_path: str, codes: tuple[str,
     schema = refined_schema(codes)
     try:
         df = spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(refined_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return spark.createDataFrame([], schema)
     return df.select(*refined_columns(codes))
 

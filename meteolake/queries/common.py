@@ -32,8 +32,10 @@ class Tables:
     def stations(self) -> DataFrame:
         return station_cities(self.locations, self.cities)
 
-    def trusted(self) -> DataFrame:
-        return trusted_rows(self.raw_lines, self.stations())
+    def trusted(self, labels: tuple[str, ...] | None = None) -> DataFrame:
+        """Trusted rows of all cities, or only of those with the given labels."""
+        stations = self.stations()
+        return trusted_rows(self.raw_lines, stations.where(F.col("ciudad").isin(*labels)) if labels else stations)
 
 
 def busiest_day(df: DataFrame, ts_column: str) -> object:

@@ -17,13 +17,13 @@ from __future__ import annotations
 from meteolake.schema import MEASURE_LEADS, MEASURES, RAW_HEADER, wide_name
 
 # Decimal number and instant patterns (RE2 syntax, no possessive quantifiers).
-_DEC = r"^[+-]?([0-9]{1,300}(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,2})?$"
+_DEC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{2}:[0-9]{2}|Z)?$"
 
 
 def _measure(i: int, name: str) -> str:
     field = f"trim(f[{i + 2}])"
-    return f"CASE WHEN regexp_full_match({field}, '{_DEC}') THEN TRY_CAST({field} AS DOUBLE) + 0.0 END AS {name}"
+    return f"CASE WHEN regexp_full_match({field}, '{_DEC}') AND isfinite(TRY_CAST({field} AS DOUBLE)) THEN TRY_CAST({field} AS DOUBLE) + 0.0 END AS {name}"
 
 
 def _instant(expr: str) -> str:

@@ -32,7 +32,7 @@ def build_refined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 46-column daily comparison of the default cities, written and read back."""
     t = Tables(spark, tables_dir)
     work = new_work_dir(spark, "refined")
-    zones.build_refined(t.trusted(), f"{work}/refined", LABELS, CODES)
+    zones.build_refined(t.trusted(LABELS), f"{work}/refined", LABELS, CODES)
     return zones.read_refined(spark, f"{work}/refined", CODES)
 
 
@@ -55,7 +55,7 @@ def refresh_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _published(spark: SparkSession, tables_dir: str, files: int) -> str:
     t = Tables(spark, tables_dir)
     path = f"{new_work_dir(spark, 'published')}/refined"
-    zones.build_refined(t.trusted(), path, LABELS, CODES, files=files)
+    zones.build_refined(t.trusted(LABELS), path, LABELS, CODES, files=files)
     return path
 
 
@@ -72,7 +72,7 @@ def last_file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily comparison rows in ascending day order."""
     t = Tables(spark, tables_dir)
-    return daily.order_by_day(daily.refined_daily(t.trusted(), LABELS, CODES)).select(*refined_columns(CODES))
+    return daily.order_by_day(daily.refined_daily(t.trusted(LABELS), LABELS, CODES)).select(*refined_columns(CODES))
 
 
 def daily_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,13 +103,13 @@ def location_difference_rowwise(spark: SparkSession, tables_dir: str) -> DataFra
 def compare_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart selection: both cities' daily mean temperature and their difference."""
     t = Tables(spark, tables_dir)
-    return daily.compare_locations(daily.refined_daily(t.trusted(), LABELS, CODES), TEMPERATURE, CODES)
+    return daily.compare_locations(daily.refined_daily(t.trusted(LABELS), LABELS, CODES), TEMPERATURE, CODES)
 
 
 def lead_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart selection: city a's daily mean temperature and its 5 lead means."""
     t = Tables(spark, tables_dir)
-    return daily.lead_history(daily.refined_daily(t.trusted(), LABELS, CODES), TEMPERATURE, CODES[0])
+    return daily.lead_history(daily.refined_daily(t.trusted(LABELS), LABELS, CODES), TEMPERATURE, CODES[0])
 
 
 def city_vs_reference_difference(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("cities", "locations", "load_requests", "api_blocks", "raw_lines", "db_readings")
@@ -15,3 +16,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a whole Parquet zone."""
     return spark.read.parquet(path)
+
+
+def path_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing is stored there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

@@ -20,12 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteolake.schema import MEASURES, TABLE_COLUMNS, TABLE_DECLARED_COLUMNS, TABLE_SCHEMA
+from meteolake.schema import TABLE_SCHEMA
+from meteolake.sources.tables import path_missing
 
 DAY_PARTITION = "day"
 KEY = ["location_id", "date"]
-# Hidden sub-folder (ignored by Parquet readers) holding an empty file with the declared schema.
-DECLARED_FOLDER = "_declared"
+
+
+def _declaration(path: str) -> str:
+    """Folder beside the table with an empty file of the declared schema; overwriting rows leaves it alone."""
+    return f"{path.rstrip('/')}_declared"
 
 
 def conform(df: DataFrame, schema: T.StructType = TABLE_SCHEMA) -> DataFrame:
@@ -57,7 +61,8 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType = TABLE_SC
     if table_exists(spark, path):
         return False
     empty = spark.createDataFrame([], schema)
-    empty.coalesce(1).write.mode("ignore").parquet(f"{path.rstrip('/')}/{DECLARED_FOLDER}")
+    empty.coalesce(1).write.mode("overwrite").parquet(_declaration(path))
+    _writer(empty).mode("ignore").parquet(path)
     return True
 
 
@@ -66,13 +71,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.schema(TABLE_SCHEMA).parquet(path)
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return False
 
 
 def declared_schema(spark: SparkSession, path: str) -> T.StructType:
     """The declared schema recorded when the table was created."""
-    return spark.read.parquet(f"{path.rstrip('/')}/{DECLARED_FOLDER}").schema
+    return spark.read.parquet(_declaration(path)).schema
 
 
 def declared_columns(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
@@ -135,8 +142,19 @@ def filter_time_range(df: DataFrame, start, end, column: str = "date") -> DataFr
     )
 
 
-def overwrite_table(df: DataFrame, path: str, schema: T.StructType = TABLE_SCHEMA) -> None:
-    """Replace the table contents with ``df``, keeping the declared column types."""
+def overwrite_table(df: DataFrame, path: str) -> None:
+    """Replace the table contents with ``df``, cast to the columns the table was declared with.
+
+    A folder that was never declared gets the default declaration first.
+    """
+    spark = df.sparkSession
+    try:
+        schema = declared_schema(spark, path)
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
+        schema = TABLE_SCHEMA
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(_declaration(path))
     _writer(conform(df, schema)).mode("overwrite").parquet(path)
 
 
@@ -146,8 +164,13 @@ def append_rows(df: DataFrame, path: str, schema: T.StructType = TABLE_SCHEMA) -
 
 
 def new_keys_only(spark: SparkSession, df: DataFrame, path: str, key: list[str] = KEY) -> DataFrame:
-    """Rows of ``df`` whose key the table does not hold yet (a left-anti join on the key)."""
-    existing = read_table(spark, path).select(*key).where(F.col("date").isNotNull())
+    """Rows of ``df`` whose key the table does not hold yet (a left-anti join on the key).
+
+    Only the stored days between the first and last new one are read.
+    """
+    first, last = df.agg(F.min(F.to_date("date")), F.max(F.to_date("date"))).first()
+    stored = spark.read.schema(_stored_schema(TABLE_SCHEMA)).parquet(path)
+    existing = stored.where(F.col(DAY_PARTITION).between(first, last) & F.col("date").isNotNull()).select(*key)
     return df.join(existing, key, "left_anti")
 
 

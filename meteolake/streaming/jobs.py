@@ -26,6 +26,7 @@ from meteolake.operators.daily import daily_means
 from meteolake.operators.raw import validate_headers
 from meteolake.plans.incremental import ZONE_SCHEMA, ensure_trusted_zone, merge_into_trusted
 from meteolake.schema import TABLE_SCHEMA, TRUSTED_COLUMNS
+from meteolake.sources.tables import path_missing
 
 RAW_LINES_SCHEMA = "city STRING, path STRING, line_no INT, text STRING, modified_at TIMESTAMP"
 BLOCKS_SCHEMA = (
@@ -39,7 +40,9 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType | None = None)
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return None
 
 

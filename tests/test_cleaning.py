@@ -149,3 +149,43 @@ def test_daily_means_ignore_partitioning(spark):
     many = sorted(daily.daily_means(trusted.repartition(7)).collect())
     assert one == many
     assert set(MEASURES) <= set(daily.daily_means(trusted).columns)
+
+
+def test_any_finite_decimal_text_is_read(spark):
+    from meteolake.functions.parsing import parse_measure, parse_measure_sql
+
+    texts = {"1e003": 1000.0, "2.5E-001": 0.25, "1e100": 1e100, "1e-100": 1e-100, "9.96921e+36": 9.96921e36,
+             "9" * 300 + "e99": None, "1e999": None, "inf": None, " -0 ": 0.0, "12,5": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for value in (parse_measure("t"), F.expr(parse_measure_sql("t"))):
+        assert {r["t"]: r["v"] for r in df.select("t", value.alias("v")).collect()} == texts
+
+
+def test_written_decimals_round_once(spark):
+    from meteolake.functions.exact import round_decimal_text
+
+    texts = {"1.005": 1.01, "1.0049999999999999999999": 1.0, "-2.675": -2.68, "1e20": 1e20, "1" + "0" * 40: 1e40, "0.5e1": 5.0, "x": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r["t"]: r["v"] for r in df.select("t", round_decimal_text("t").alias("v")).collect()} == texts
+
+
+def test_fill_values_do_not_stop_the_means(spark):
+    from meteolake.functions.exact import micro_sum, rounded_mean, rounded_mean_difference
+
+    rows = [("a", 1.005), ("a", 1.005), ("b", 9.96921e36), ("b", 1.0), ("c", 1e15)]
+    sums = spark.createDataFrame(rows, "k string, x double").groupBy("k").agg(micro_sum("x").alias("s"), F.expr("count(x)").alias("n"))
+    assert {r["k"]: r["m"] for r in sums.select("k", rounded_mean("s", "n").alias("m")).collect()} == {"a": 1.01, "b": 9.96921e36 / 2, "c": 1e15}
+    assert sums.where("k = 'c'").select(rounded_mean_difference("s", "n", "s", "n")).first()[0] == 0.0
+
+
+def test_line_text_is_shuffled_once_by_path(spark, sf_small):
+    from meteolake.queries.common import LABELS, Tables
+
+    auto = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = Tables(spark, sf_small).trusted(LABELS)._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("ReadSchema: struct<path:string,line_no:int,text:string>") == 2  # headers and lines
+        assert plan.count("IsNotNull(line_no), EqualTo(line_no,0)") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", auto)

@@ -123,3 +123,27 @@ def test_weather_table_create_append_keyed_and_day_read(spark, scratch):
     later = rows.withColumn("date", F.col("date") + F.expr("INTERVAL 1 DAY"))
     assert wt.append_new_keys(spark, later, path).count() == 3
     assert wt.read_table(spark, path).schema == TABLE_SCHEMA
+
+
+def test_overwrite_keeps_the_declared_columns(spark, scratch):
+    from meteolake.schema import TABLE_DECLARED_SCHEMA, TABLE_SCHEMA
+
+    for name, schema in (("wide", TABLE_SCHEMA), ("declared", TABLE_DECLARED_SCHEMA)):
+        path = f"{scratch}/{name}"
+        assert wt.create_table(spark, path, schema) and not wt.create_table(spark, path, schema)
+        assert wt.read_table(spark, path, schema).count() == 0
+        before = wt.declared_columns(spark, path).collect()
+        rows = spark.sql("SELECT 1 AS location_id, TIMESTAMP_NTZ'2024-01-02 03:00:00' AS date, 1.5D AS temperature_2m")
+        wt.overwrite_table(rows, path)
+        assert wt.declared_columns(spark, path).collect() == before
+        assert wt.read_table(spark, path, schema).first()["temperature_2m"] == 1.5
+
+
+def test_keyed_append_reads_only_the_days_it_adds(spark, scratch):
+    path = f"{scratch}/keyed"
+    wt.create_table(spark, path)
+    days = spark.sql("SELECT id AS location_id, TIMESTAMP_NTZ'2024-01-01' + make_interval(0, 0, 0, CAST(id AS INT)) AS date FROM range(5)")
+    assert wt.append_new_keys(spark, days, path).count() == 5
+    assert wt.append_new_keys(spark, days, path).count() == 0
+    plan = wt.new_keys_only(spark, days.where("location_id = 2"), path)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "2024-01-03" in plan
