@@ -3,7 +3,8 @@
 Every round each node hops to the smallest node next to it, and the edges are
 rewritten between the nodes hopped to, so the graph shrinks until no edge is
 left.  Odd rounds order nodes by a hash, which also shortens long chains.
-Nothing is gathered on the driver; each round is checkpointed.
+Nothing is gathered on the driver; each round is written to shared storage,
+where a shrunken graph takes few files and the next round few tasks.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.llm.common import with_checkpoints
+from meteolake.llm.common import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,17 +21,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` is the smallest node reachable.  Nodes without an edge to
     another node do not occur in the result; an empty input gives no rows.
     """
-    with_checkpoints(edges.sparkSession)
-    live = _undirected(edges.select("src", "dst")).checkpoint()
+    live = stored(_undirected(edges.select("src", "dst")), "graph")
     hops: list[DataFrame] = []
     while not live.isEmpty():
-        hop = _hop_to_least_neighbour(live, len(hops)).checkpoint()
+        hop = stored(_hop_to_least_neighbour(live, len(hops)), "graph-hops")
         hops.append(hop)
-        live = _undirected(
+        onward = _undirected(
             live.join(hop.select(F.col("node").alias("src"), F.col("target").alias("a")), "src")
             .join(hop.select(F.col("node").alias("dst"), F.col("target").alias("b")), "dst")
             .select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        ).checkpoint()
+        )
+        live = stored(onward, "graph")
     if not hops:
         return edges.select(F.col("src").alias("node"), F.col("src").alias("component")).limit(0)
     found = hops[0]
