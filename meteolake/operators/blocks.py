@@ -66,11 +66,16 @@ def arrays_match_axis():
     return F.forall("series", lambda a: F.size(a) == hour_count())
 
 
+def decodable():
+    """True when every variable has an array and every array fits the axis."""
+    return arrays_match_axis() & ((F.size("series") >= F.size("variables")) | (hour_count() == 0))
+
+
 def decode_blocks(blocks: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per block and hour with the 22 named measures.
 
-    Blocks whose arrays do not all match the axis length decode to nothing
-    (see :func:`block_integrity`); absent variables, NaN and infinities give
+    Blocks that lack an array or whose arrays do not all match the axis length
+    decode to nothing (see :func:`invalid_blocks`); absent variables, NaN and infinities give
     NULL.  Columns listed in ``keep`` (such as ``received_at``) are carried.
     """
     keep = keep or []
@@ -84,7 +89,7 @@ def decode_blocks(blocks: DataFrame, keep: list[str] | None = None) -> DataFrame
         "series",
         *keep,
         hour_count().alias("_h"),
-        arrays_match_axis().alias("_ok"),
+        decodable().alias("_ok"),
         *positions,
     ).where(F.col("_ok") & (F.col("_h") > 0))
     exploded = valid.withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_h") - 1)))
@@ -103,12 +108,12 @@ def decode_blocks(blocks: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 
 def invalid_blocks(blocks: DataFrame) -> DataFrame:
-    """Blocks with an array whose length differs from the axis: (block_id, hours, lengths)."""
+    """Blocks that lack an array or have one of another length than the axis: (block_id, hours, lengths)."""
     return blocks.select(
         "block_id",
         hour_count().alias("hours"),
         F.transform("series", lambda a: F.size(a)).alias("lengths"),
-        arrays_match_axis().alias("_ok"),
+        decodable().alias("_ok"),
     ).where(~F.col("_ok")).drop("_ok")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meteolake.functions.parsing import finite_or_null
 from meteolake.functions.timefn import utc_wall_time, wall_time_as_utc
 from meteolake.plans.ingest import hour_grid
-from meteolake.schema import MEASURES, TABLE_COLUMNS
+from meteolake.schema import MEASURES
 
 KEY = ["location_id", "date"]
 
@@ -44,16 +44,17 @@ def _rows_agree(copies: str) -> F.Column:
 def duplicate_hours(table: DataFrame) -> DataFrame:
     """Station-hours stored more than once: copies, identical, first_loaded, last_loaded.
 
-    One hash aggregate per (location_id, date) with per-measure min/max/count
-    buffers, so the check is partial map-side and needs no sort.
+    Keys are counted first; measures are compared only for the few that repeat.
     """
-    groups = table.where(F.col("date").isNotNull()).groupBy(*KEY).agg(
+    dated = table.where(F.col("date").isNotNull())
+    counted = dated.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
-        *_agreement_aggs(),
     )
-    return groups.where(F.col("copies") > 1).select(
+    repeated = counted.where(F.col("copies") > 1)
+    groups = dated.drop("loaded_at").join(repeated, KEY).groupBy(*repeated.columns).agg(*_agreement_aggs())
+    return groups.select(
         *KEY, "copies", _rows_agree("copies").alias("identical"), "first_loaded", "last_loaded"
     )
 
@@ -126,7 +127,3 @@ def table_as_hourly(table: DataFrame) -> DataFrame:
         wall_time_as_utc("date").alias("hour"),
         *[finite_or_null(F.col(m).cast("double")).alias(m) for m in MEASURES],
     )
-
-
-def table_columns() -> list[str]:
-    return list(TABLE_COLUMNS)

@@ -20,8 +20,10 @@ from meteolake.sources.raw_zone import read_raw_lines
 
 
 def decode_forecast_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One typed row per block and hour with the 22 named measures."""
-    return B.decode_blocks(Tables(spark, tables_dir).api_blocks)
+    """One typed row per block and hour with the 22 named measures; unusable blocks are written apart."""
+    received = Tables(spark, tables_dir).api_blocks
+    B.invalid_blocks(received).write.parquet(new_work_dir(spark, "invalid-blocks"))
+    return B.decode_blocks(received)
 
 
 def time_axis(spark: SparkSession, tables_dir: str) -> DataFrame:

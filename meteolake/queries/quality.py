@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.operators import coverage, skill
+from meteolake.operators import coverage, monthly, skill
 from meteolake.queries.common import Tables
 
 
@@ -28,6 +28,11 @@ def lead_blend_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skill.lead_blend_regression(Tables(spark, tables_dir).trusted())
 
 
+def monthly_weather_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and month: temperatures, strongest wind, rain and the wettest day."""
+    return monthly.monthly_weather(Tables(spark, tables_dir).trusted())
+
+
 def hourly_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and UTC day of the raw zone: hours present, complete, padded and repeated."""
     return coverage.hourly_coverage(Tables(spark, tables_dir).raw_lines)

@@ -8,13 +8,28 @@ from pyspark.sql import functions as F
 from meteolake.functions.exact import round_decimal_text
 from meteolake.functions.parsing import field_sql, parse_measure, station_from_path
 from meteolake.operators import raw
+from meteolake.plans import upkeep
 from meteolake.queries.common import Tables
 from meteolake.schema import PROJECTED_COLUMNS
+from meteolake.session import new_work_dir
 
 
 def read_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every data line of files with the standard header, as 23 text columns."""
-    return raw.read_raw_csv(Tables(spark, tables_dir).raw_lines)
+    """Every data line of files with the standard header, as 23 text columns.
+
+    Files with another header and lines with a wrong number of fields are
+    written to ``rejected_files`` and ``rejected_lines`` in a folder of their own.
+    """
+    lines = Tables(spark, tables_dir).raw_lines
+    write_rejects(lines, new_work_dir(spark, "raw-rejects"))
+    return raw.read_raw_csv(lines)
+
+
+def write_rejects(raw_lines: DataFrame, folder: str) -> None:
+    """Report what reading the raw zone leaves out: whole files and single lines."""
+    files = raw.validate_headers(raw_lines).where(F.col("problem").isin("order", "columns"))
+    files.drop("ok").write.parquet(f"{folder}/rejected_files")
+    raw.bad_field_count_lines(raw_lines).write.parquet(f"{folder}/rejected_lines")
 
 
 def validate_raw_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,8 +38,16 @@ def validate_raw_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unusable data lines of accepted files with the reason."""
-    return raw.quarantine_lines(Tables(spark, tables_dir).raw_lines)
+    """Unusable data lines of accepted files with the reason, written apart and read back."""
+    bad = raw.quarantine_lines(Tables(spark, tables_dir).raw_lines)
+    folder = new_work_dir(spark, "quarantine")
+    bad.write.parquet(folder)
+    return spark.read.schema(bad.schema).parquet(folder)
+
+
+def compact_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw zone rewritten as a few large files per city and month, every line unchanged."""
+    return upkeep.compact_raw_zone(Tables(spark, tables_dir).raw_lines, new_work_dir(spark, "compact-raw"))
 
 
 def cast_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
