@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from meteolake.functions.parsing import day_from_path, field_sql, parse_instant, parse_measure_sql, station_from_path
 from meteolake.functions.timefn import utc_day
 from meteolake.operators import blocks as B
+from meteolake.operators import replies
 from meteolake.operators.requests import default_as_of
-from meteolake.plans import ingest
-from meteolake.queries.common import Tables
+from meteolake.plans import ingest, setup
+from meteolake.queries.common import CODES, LABELS, Tables
 from meteolake.schema import MEASURES
 from meteolake.session import new_work_dir
 from meteolake.sinks import raw_zone
@@ -26,6 +27,18 @@ def decode_forecast_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.decode_blocks(received)
 
 
+def fetch_forecast_api(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours that the recorded calls of the forecast service brought, one row per call and hour."""
+    t = Tables(spark, tables_dir)
+    return replies.fetched_hours(t.service_calls, t.service_replies)
+
+
+def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set up all zones from the recorded service calls alone; the refined rows."""
+    hours = replies.latest_call_hours(fetch_forecast_api(spark, tables_dir))
+    return setup.initial_load(spark, hours, Tables(spark, tables_dir).stations(), new_work_dir(spark, "initial-load"), LABELS, CODES)
+
+
 def time_axis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each block's hourly UTC timestamps, end excluded."""
     return B.time_axis(Tables(spark, tables_dir).api_blocks)

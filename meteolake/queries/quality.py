@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.operators import coverage, monthly, skill
+from meteolake.operators import coverage, monthly, rain_model, skill
 from meteolake.queries.common import Tables
 
 
@@ -33,6 +33,11 @@ def monthly_weather_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.monthly_weather(Tables(spark, tables_dir).trusted())
 
 
+def rain_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of rain a day ahead for every hour from March on, learnt from the hours before."""
+    return rain_model.rain_probability(Tables(spark, tables_dir).trusted())
+
+
 def hourly_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and UTC day of the raw zone: hours present, complete, padded and repeated."""
     return coverage.hourly_coverage(Tables(spark, tables_dir).raw_lines)
