@@ -16,7 +16,7 @@ its next level shards them by distance to the vantage point on all 64 bits.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -90,14 +90,13 @@ class Forest:
         return np.array(members, np.int64), np.array([self.root(x) for x in members], np.int64)
 
 
-def link_within(points: np.ndarray, at: np.ndarray, reach: int, forest: Forest, alike: Callable | None = None) -> None:
+def link_within(points: np.ndarray, at: np.ndarray, reach: int, forest: Forest) -> None:
     """Connect the positions ``at`` whose points differ in at most ``reach`` bits.
 
     A node of the tree splits its points by distance to a vantage point; those
     closer than ``reach`` to the boundary go to both sides.  Sets that no
     longer split are searched outwards from each point, and points once
-    reached are not compared again.  ``alike(a, b)`` may turn pairs down: it
-    takes two equally long arrays of positions.
+    reached are not compared again.
     """
     sets = [at]
     while sets:
@@ -116,27 +115,21 @@ def link_within(points: np.ndarray, at: np.ndarray, reach: int, forest: Forest,
             while len(front) and len(at):
                 point = int(front[0])
                 near = np.bitwise_count(points[at] ^ points[point]) <= reach
-                if alike and near.any():
-                    near[near] = alike(np.full(near.sum(), point), at[near])
                 found = at[near]
                 forest.join(zip(repeat(point), found.tolist()))
                 at, front = at[~near], np.concatenate([front[1:], found])
 
 
-def link_fingerprints(prints: DataFrame, reach: int, similar: Callable[[str, str], bool] | None = None) -> DataFrame:
-    """Edges (src, dst) that connect all ``node``s whose ``fingerprint``s differ in at most ``reach`` bits.
-
-    With ``similar``, a pair is linked only if its ``text``s are similar too.
-    """
+def link_fingerprints(prints: DataFrame, reach: int) -> DataFrame:
+    """Edges (src, dst) that connect all ``node``s whose ``fingerprint``s differ in at most ``reach`` bits."""
     width = 2 * (reach + 1)
     cuts = [64 * k // (reach + 1) for k in range(reach + 2)]
     bands = F.array(*(F.shiftrightunsigned("fingerprint", a).bitwiseAND((1 << (b - a)) - 1 if b - a < 64 else -1) for a, b in zip(cuts, cuts[1:])))
     away = F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(VANTAGE)))
     shells = F.array_distinct(F.array((away / width).cast("int"), ((away + reach) / width).cast("int")))
-    carried = ["node", "fingerprint", *["text"] * bool(similar)]
     shards = (
-        prints.select(*carried, F.posexplode(bands).alias("band", "value"), shells.alias("shells"))
-        .select(*carried, "band", F.xxhash64("band", "value").alias("tree"), F.explode("shells").alias("shell"))
+        prints.select("node", "fingerprint", F.posexplode(bands).alias("band", "value"), shells.alias("shells"))
+        .select("node", "fingerprint", F.xxhash64("band", "value").alias("tree"), F.explode("shells").alias("shell"))
         .repartition("tree", "shell")
         .sortWithinPartitions("tree", "shell")
     )
@@ -147,27 +140,17 @@ def link_fingerprints(prints: DataFrame, reach: int, similar: Callable[[str, str
             tree, shell = table["tree"].to_numpy(), table["shell"].to_numpy()
             starts = np.flatnonzero(np.r_[True, (tree[1:] != tree[:-1]) | (shell[1:] != shell[:-1])])
             sizes, forest = np.diff(np.r_[starts, len(nodes)]), Forest(len(nodes))
-            texts, band = table["text"].to_pylist() if similar else None, table["band"].to_numpy()
-
-            def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-                """Compare the texts of each pair in the first band it shares, and only there."""
-                apart, here = points[a] ^ points[b], np.ones(len(a), bool)
-                for k, (low, high) in enumerate(zip(cuts, cuts[1:-1])):
-                    here &= (band[a] <= k) | (apart >> np.uint64(low) & np.uint64((1 << high - low) - 1) != 0)
-                here[here] = [forest.root(x) == forest.root(y) or similar(texts[x], texts[y]) for x, y in zip(a[here].tolist(), b[here].tolist())]
-                return here
 
             # Small groups side by side: each row with the k-th row after it.
             rest = np.repeat(np.where(sizes <= LEAF, starts + sizes, 0), sizes) - np.arange(len(nodes))
             rows, k = np.flatnonzero(rest > 1), 1
             while len(rows):
                 near = rows[np.bitwise_count(points[rows] ^ points[rows + k]) <= reach]
-                near = near[alike(near, near + k)] if similar and len(near) else near
                 forest.join(zip(near.tolist(), (near + k).tolist()))
                 k += 1
                 rows = rows[rest[rows] > k]
             for g in np.flatnonzero(sizes > LEAF):
-                link_within(points, np.arange(starts[g], starts[g] + sizes[g]), reach, forest, alike if similar else None)
+                link_within(points, np.arange(starts[g], starts[g] + sizes[g]), reach, forest)
             members, roots = forest.edges()
             yield pa.RecordBatch.from_arrays([pa.array(nodes[members]), pa.array(nodes[roots])], ["src", "dst"])
 
