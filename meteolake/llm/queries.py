@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import bpe, html_extract, line_dedup, neighbours, packing, simhash, token_counts, toxicity, url_filter, vector_dedup
+from meteolake.llm import bpe, html_extract, line_dedup, neighbours, packing, phrases, quality, simhash, token_counts, toxicity, url_filter, vector_dedup, whitening
 from meteolake.llm.common import with_library
 from meteolake.sources import tables
 
@@ -77,3 +77,21 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, with only the first of lines that repeat or nearly repeat."""
     return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learnt from the labels of four fifths of them."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = quality.fit(docs.select("doc_id", "text"), labels.where(~toxicity.held_out()).select("doc_id", "quality"))
+    scored = quality.score(docs, model)
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight leading whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
