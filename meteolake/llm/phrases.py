@@ -28,6 +28,8 @@ WORDS = 5
 FILTER_BITS = 27
 #: Buckets at least, and bytes of text for each in a large corpus.
 BUCKETS, BUCKET_BYTES = 256, 1 << 30
+#: Parts in which exact counts are added up; one has to fit into a task's memory.
+COUNT_BUCKETS = 1 << 12
 #: Runs that a task holds before it hands their counts on.
 HELD = 1 << 22
 #: Bytes of text that are cut into words at a time.
@@ -44,7 +46,7 @@ class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh64_intdigest(word) | 1
         if len(word) <= 40:
-            if len(self) >= 1_000_000:
+            if len(self) >= 300_000:
                 self.clear()
                 self[b"."] = 0
             self[word] = value
@@ -205,30 +207,63 @@ def frequent_filter(texts: DataFrame, frequency: int) -> np.ndarray:
 
 
 def run_counts(texts: DataFrame, frequency: int) -> DataFrame:
-    """(lang, phrase, size, count) of all runs of 1 to 5 words with ``frequency`` occurrences or more.
+    """(lang, phrase, count) of all runs of 1 to 5 words with ``frequency`` occurrences or more.
 
-    A row without a phrase holds the number of all words of the language.
+    The row with an empty phrase holds the number of all words of the language.
+    Each task adds up its own counts and sends them on in blocks, one for each
+    bucket of hashes.
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequent_filter(texts, frequency))
+    block = "bucket int, langs array<string>, phrases array<binary>, counts array<long>"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, bytes], int] = {}
         for batch in batches:
             names = {xxhash.xxh64_intdigest(x.encode(), 1): x for x in batch.column(0).unique().to_pylist()}
             for words, hashes, langs in word_chunks(iter([batch])):
-                total, often = np.unique(langs[hashes != 0], return_counts=True)
-                rows = [(names[lang], None, 0, n) for lang, n in zip(total.tolist(), often.tolist())]
+                found_langs, often = np.unique(langs[hashes != 0], return_counts=True)
+                for lang, n in zip(found_langs.tolist(), often.tolist()):
+                    held[names[lang], b""] = held.get((names[lang], b""), 0) + n
                 for size, starts, found in runs(hashes, langs):
                     place = found >> np.uint64(64 - FILTER_BITS)
                     known = shared.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) != 0
                     _, first, often = np.unique(found[known], return_index=True, return_counts=True)
                     begins = starts[known][first]
-                    rows += [(names[lang], b" ".join(words[a : a + size]), size, n) for lang, a, n in zip(langs[begins].tolist(), begins.tolist(), often.tolist())]
-                out = zip(*rows) if rows else ((), (), (), ())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, (pa.string(), pa.binary(), pa.int32(), pa.int64()))], ["lang", "phrase", "size", "count"])
+                    for lang, at, n in zip(langs[begins].tolist(), begins.tolist(), often.tolist()):
+                        run = names[lang], b" ".join(words[at : at + size])
+                        held[run] = held.get(run, 0) + n
+                if len(held) > 300_000:
+                    yield blocks(held)
+                    held = {}
+        if held:
+            yield blocks(held)
+
+    def blocks(held: dict[tuple[str, bytes], int]) -> pa.RecordBatch:
+        dealt: dict[int, tuple[list, list, list]] = {}
+        for (lang, phrase), n in held.items():
+            own = dealt.setdefault(xxhash.xxh32_intdigest(phrase) % COUNT_BUCKETS, ([], [], []))
+            for column, value in zip(own, (lang, phrase, n)):
+                column.append(value)
+        columns = [list(dealt), *map(list, zip(*dealt.values()))]
+        kinds = pa.int32(), pa.list_(pa.string()), pa.list_(pa.binary()), pa.list_(pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["bucket", "langs", "phrases", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, total = None, {}
+        for batch in batches:
+            for number, *block in zip(*(batch.column(k) for k in range(4))):
+                if number.as_py() != bucket:
+                    yield frequent(total)
+                    bucket, total = number.as_py(), {}
+                for lang, phrase, n in zip(*(x.as_py() for x in block)):
+                    total[lang, phrase] = total.get((lang, phrase), 0) + n
+        yield frequent(total)
+
+    def frequent(total: dict[tuple[str, bytes], int]) -> pa.RecordBatch:
+        kept = [(lang, phrase.decode("utf-8", "replace"), n) for (lang, phrase), n in total.items() if n >= frequency or not phrase]
+        return pa.RecordBatch.from_arrays([pa.array([row[k] for row in kept], t) for k, t in enumerate((pa.string(), pa.string(), pa.int64()))], ["lang", "phrase", "count"])
 
-    found = texts.mapInArrow(count, "lang string, phrase binary, size int, count long")
-    summed = found.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("count").alias("count"))
-    return summed.where((F.col("count") >= frequency) | F.col("phrase").isNull())
+    return texts.mapInArrow(count, block).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add_up, "lang string, phrase string, count long")
 
 
 def _part(begin: Column | int, size: Column) -> Column:
@@ -253,11 +288,11 @@ def collocations(docs: DataFrame, frequency: int = 100, top: int = 2000, lang_co
     """
     texts = docs.where(F.col(text_col).isNotNull()).select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
     known = stored(run_counts(texts, frequency), "phrase-counts")
-    totals = known.where("phrase IS NULL").select("lang", F.col("count").alias("n"))
-    counts = known.where("phrase IS NOT NULL").select("lang", "phrase", "count")
-    phrases = known.where("size > 1").select("lang", "phrase", "size", F.col("count").alias("a"), F.split("phrase", " ").alias("words"))
+    totals = known.where("phrase = ''").select("lang", F.col("count").alias("n"))
+    counts = known.where("phrase <> ''").select("lang", "phrase", "count")
+    phrases = known.where("phrase LIKE '% %'").select("lang", "phrase", F.col("count").alias("a"), F.split("phrase", " ").alias("words"))
 
-    size = F.col("size")
+    size = F.size("words")
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), size - 1)).alias("cut"))
     parts = cuts.select("lang", "phrase", "a", "cut", _part(1, F.col("cut")).alias("first"), _part(F.col("cut") + 1, size - F.col("cut")).alias("rest"))
     scored = (
@@ -272,7 +307,7 @@ def collocations(docs: DataFrame, frequency: int = 100, top: int = 2000, lang_co
     )
 
     shorter = F.explode(F.flatten(F.transform(F.sequence(F.lit(2), size - 1), lambda k: F.transform(F.sequence(F.lit(1), size - k + 1), lambda at: _part(at, k)))))
-    inside = phrases.where("size > 2").select("lang", F.col("a").alias("longer"), shorter.alias("phrase")).groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
+    inside = phrases.where(size > 2).select("lang", F.col("a").alias("longer"), shorter.alias("phrase")).groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     alone = scored.join(inside, ["lang", "phrase"], "left").where("longer IS NULL OR longer < a")
 
     order = W.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
