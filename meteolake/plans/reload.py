@@ -1,11 +1,8 @@
-"""Re-requesting station-days until every requested day is loaded.
+"""Asking the forecast service again until every station-day is loaded.
 
-Each round finds the (station, job, as_of) groups whose latest attempt did
-not succeed (stopped, error, timeout or empty), asks the service again for
-exactly those, appends the new attempts to the request log and the returned
-blocks to the block store, and stops when nothing is left or after
-``max_rounds`` rounds.  The loop on the driver only counts rounds; the
-requests, calls and writes of each round are Spark jobs.
+A reply may lack days or hours that a later one brings.  Each round sends only
+the calls whose days are not complete yet; the loop on the driver just counts
+them, all else are Spark jobs whose results are written round by round.
 """
 
 from __future__ import annotations
@@ -13,62 +10,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.operators.requests import latest_attempts
-from meteolake.sources.forecast_api import fetch_blocks
+from meteolake.functions.timefn import utc_day
+from meteolake.operators.replies import reply_hours
+from meteolake.schema import MEASURES
+from meteolake.session import new_work_dir
+from meteolake.sources.forecast_api import fetch
 
-LOG_COLUMNS = ["request_id", "location_id", "job", "as_of", "days", "tz", "requested_at", "attempt", "status", "error"]
+#: Rounds in a row without a new hour after which a call is given up.
+PATIENCE = 5
 
 
-def pending_groups(load_requests: DataFrame) -> DataFrame:
-    """Latest attempt per group whose status is not 'ok': the work of the next round."""
-    latest = latest_attempts(load_requests)
-    return latest.where(F.col("last_status").isNull() | (F.col("last_status") != "ok"))
+def wanted_days(calls: DataFrame) -> DataFrame:
+    """(call_id, location_id, day) for each day that a call asks for."""
+    return calls.select("call_id", "location_id", F.explode(F.sequence("start_date", "end_date")).alias("day"))
 
 
-def backfill_until_complete(
-    spark: SparkSession,
-    load_requests: DataFrame,
-    locations: DataFrame,
-    transport,
-    log_path: str,
-    blocks_path: str,
-    max_rounds: int = 5,
-) -> DataFrame:
-    """Retry unfinished requests round by round; return the final request log."""
-    load_requests.select(*LOG_COLUMNS).write.mode("overwrite").parquet(log_path)
-    for _ in range(max_rounds):
-        log = spark.read.parquet(log_path)
-        pending = pending_groups(log)
-        if pending.isEmpty():
-            break
-        last = log.join(
-            pending.select(F.col("last_request_id").alias("request_id")), "request_id", "left_semi"
-        )
-        retry = last.select(
-            F.xxhash64("location_id", "job", "as_of", F.col("attempt") + 1, "request_id").alias("request_id"),
-            "location_id",
-            "job",
-            "as_of",
-            "days",
-            "tz",
-            (F.col("attempt") + 1).alias("attempt"),
-        )
-        requests = retry.join(locations.select("location_id", "latitude", "longitude"), "location_id").select(
-            "request_id",
-            "location_id",
-            "latitude",
-            "longitude",
-            F.date_sub("as_of", F.col("days")).alias("first_day"),
-            F.date_sub("as_of", 1).alias("last_day"),
-            "tz",
-        )
-        fetched = fetch_blocks(requests, transport).checkpoint()
-        empty = F.aggregate("series", F.lit(0), lambda acc, s: acc + F.size(s)) == 0
-        status = F.when(F.col("status") != "ok", F.col("status")).when(empty, F.lit("empty")).otherwise(F.lit("ok"))
-        attempts = retry.join(
-            fetched.select("request_id", status.alias("status"), "error", F.col("received_at").alias("requested_at")),
-            "request_id",
-        ).select(*LOG_COLUMNS)
-        attempts.write.mode("append").parquet(log_path)
-        fetched.where(F.col("status") == "ok").drop("status", "attempts", "error").write.mode("append").parquet(blocks_path)
-    return spark.read.parquet(log_path)
+def backfill_until_complete(spark: SparkSession, calls: DataFrame, replies: DataFrame | None = None, **options: str) -> DataFrame:
+    """Fetch the calls' station-days round by round until all their hours hold a value.
+
+    Returns one row per station-day: ``location_id``, ``day``, ``hours`` (with a
+    value, 24 when complete), ``round`` (that brought the last of them; null
+    without any) and ``complete``.  Incomplete days are those that no reply could fill: a call is given
+    up after ``PATIENCE`` rounds in a row without a new hour, and there is no other limit.
+    Without ``replies`` the options say how the live service is reached.
+    """
+    work, number = new_work_dir(spark, "reload"), 0
+    asked = calls.withColumns({"sent": F.lit(0), "idle": F.lit(0)})
+    loaded = None
+    while not asked.isEmpty():
+        number += 1
+        answers = fetch(spark, asked, replies, **options)
+        some = F.coalesce(*(F.col(m) for m in MEASURES)).isNotNull()
+        hours = reply_hours(answers, keep=["start_date", "end_date"]).where(some & utc_day("hour").between(F.col("start_date"), F.col("end_date")))
+        found = hours.select("location_id", utc_day("hour").alias("day"), "hour").distinct()
+        if loaded is not None:
+            found = found.join(loaded, ["location_id", "day", "hour"], "left_anti")
+        found.withColumn("round", F.lit(number)).write.parquet(f"{work}/hours/turn={number}")
+        loaded = spark.read.schema("location_id BIGINT, day DATE, hour TIMESTAMP, round INT").parquet(f"{work}/hours/*")
+
+        by_day = loaded.groupBy("location_id", "day").agg(F.count("*").alias("hours"), F.max("round").alias("round"))
+        state = wanted_days(asked).join(by_day, ["location_id", "day"], "left").groupBy("call_id")
+        state = state.agg((F.min(F.coalesce("hours", F.lit(0))) < 24).alias("open"), F.coalesce(F.max("round"), F.lit(0)).alias("last"))
+        used = answers.select("call_id", "sendings")
+        idle = F.when(F.col("last") == number, 0).otherwise(F.col("idle") + 1)
+        onward = asked.join(used, "call_id").join(state.where("open"), "call_id").withColumns({"sent": F.col("sent") + F.col("sendings"), "idle": idle})
+        onward.where(F.col("idle") < PATIENCE).select(*asked.columns).write.parquet(f"{work}/asked/{number}")
+        asked = spark.read.schema(asked.schema).parquet(f"{work}/asked/{number}")
+    days = wanted_days(calls).select("location_id", "day").distinct()
+    if loaded is None:
+        return days.select("*", F.lit(0).cast("long").alias("hours"), F.lit(None).cast("int").alias("round"), F.lit(False).alias("complete"))
+    by_day = loaded.groupBy("location_id", "day").agg(F.count("*").alias("hours"), F.max("round").alias("round"))
+    count = F.coalesce("hours", F.lit(0)).alias("hours")
+    return days.join(by_day, ["location_id", "day"], "left").select("location_id", "day", count, "round", (count >= 24).alias("complete"))

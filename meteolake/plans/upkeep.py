@@ -62,4 +62,4 @@ def compact_raw_zone(raw_lines: DataFrame, path: str) -> DataFrame:
     # Folder names cannot tell an empty text from a missing one, so both columns are stored as well.
     placed = rows.withColumns({"in_city": F.col("city"), "in_month": F.col("month")}).hint("rebalance", "in_city", "in_month")
     placed.sortWithinPartitions("in_city", "in_month", "path", "line_no").write.partitionBy("in_city", "in_month").parquet(path)
-    return raw_lines.sparkSession.read.schema(rows.schema).parquet(path)
+    return raw_lines.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -12,11 +12,12 @@ from meteolake.functions.timefn import utc_day
 from meteolake.operators import blocks as B
 from meteolake.operators import replies
 from meteolake.operators.requests import default_as_of
-from meteolake.plans import ingest, setup
+from meteolake.plans import ingest, reload, setup
 from meteolake.queries.common import CODES, LABELS, Tables
 from meteolake.schema import MEASURES
 from meteolake.session import new_work_dir
 from meteolake.sinks import raw_zone
+from meteolake.sources.forecast_api import fetch
 from meteolake.sources.raw_zone import read_raw_lines
 
 
@@ -28,14 +29,31 @@ def decode_forecast_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_forecast_api(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hours that the recorded calls of the forecast service brought, one row per call and hour."""
+    """Hours that the calls of the forecast service bring, one row per call and hour.
+
+    The service is played by its recorded replies.  Calls without an answer and
+    replies that do not fit their call are reported in folders of their own.
+    """
+    return _fetched(spark, tables_dir).drop("start_date", "end_date")
+
+
+def _fetched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    answers = fetch(spark, t.service_calls, t.service_replies)
+    replies.unanswered_calls(answers).write.parquet(new_work_dir(spark, "unanswered-calls"))
+    replies.unusable_replies(answers).write.parquet(new_work_dir(spark, "unusable-replies"))
+    return replies.reply_hours(answers, keep=["start_date", "end_date"])
+
+
+def backfill_until_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station-day asked for, and whether repeated calls could load all its hours."""
     t = Tables(spark, tables_dir)
-    return replies.fetched_hours(t.service_calls, t.service_replies)
+    return reload.backfill_until_complete(spark, t.service_calls, t.service_replies)
 
 
 def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set up all zones from the recorded service calls alone; the refined rows."""
-    hours = replies.latest_call_hours(fetch_forecast_api(spark, tables_dir))
+    """Set up all zones from the calls of the forecast service alone; the refined rows."""
+    hours = replies.latest_call_hours(_fetched(spark, tables_dir))
     return setup.initial_load(spark, hours, Tables(spark, tables_dir).stations(), new_work_dir(spark, "initial-load"), LABELS, CODES)
 
 

@@ -8,8 +8,11 @@ the loss of a machine.  Nothing is written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +61,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique sub-folder of the shared folder for one job run."""
     return f"{shared_dir(spark)}/meteolake-{name}-{uuid.uuid4().hex[:12]}"
+
+
+@lru_cache(maxsize=8)
+def _package_archive(application: str) -> str:
+    package = Path(__file__).resolve().parent
+    return shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
+
+
+def with_library(spark: SparkSession) -> SparkSession:
+    """Send this package to the executors, whose Python workers import it."""
+    archive = _package_archive(spark.sparkContext.applicationId)
+    if not any(file.endswith(f"/{Path(archive).name}") for file in spark.sparkContext.listFiles):
+        spark.sparkContext.addPyFile(archive)
+    return spark

@@ -1,17 +1,12 @@
-"""Fetching hourly forecast blocks from the forecast service, spread over executors.
-
-One request per (station, day range): the station's coordinates, the first
-and last day, an optional zone for the days, and the 22 measure names.  The
-requests are a DataFrame; ``mapInPandas`` calls the service from the
-executors, each task handling its own slice of requests, so the work grows
-with the number of stations and days rather than going through the driver.
-
-The transport is injectable: any picklable callable taking the request as a
-dict and returning ``{start_s, end_s, step_s, utc_offset_s, variables,
-series}``.  :class:`HttpJsonTransport` speaks the service's JSON API.  Each
-request is retried with exponential backoff; a request that still fails is
-returned with status 'error' and the last error text, so it can be logged
-as a failed attempt and requested again later.
+"""Reading the forecast service as a Spark data source.
+
+A call asks for the measures of one station over a range of days.  The calls
+are written to shared storage in small groups, and each group is one partition
+of the source: a task sends its calls, and repeats those that fail.  Nothing
+but the names of the groups passes through the driver.
+
+The source speaks to the service itself (option ``url``) or plays back recorded
+replies (option ``replies``), so that loads can be repeated without network.
 """
 
 from __future__ import annotations
@@ -20,39 +15,49 @@ import json
 import time
 import urllib.parse
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from meteolake.session import new_work_dir, with_library
+from meteolake.sources.files import open_storage
+
+#: Sendings of one call at most.
+SENDINGS = 6
+#: Calls that one task sends, on average.
+CALLS_PER_TASK = 50
+REPLY_SCHEMA = (
+    "call_id BIGINT, start_s BIGINT, end_s BIGINT, step_s BIGINT, utc_offset_s INT, "
+    "series ARRAY<ARRAY<DOUBLE>>, sendings INT, error STRING"
+)
+REPLY_FIELDS = ["start_s", "end_s", "step_s", "utc_offset_s", "series"]
 
-from meteolake.schema import MEASURES
 
-FETCH_SCHEMA = (
-    "request_id BIGINT, location_id BIGINT, start_s BIGINT, end_s BIGINT, step_s BIGINT, "
-    "variables ARRAY<STRING>, series ARRAY<ARRAY<DOUBLE>>, utc_offset_s INT, received_at TIMESTAMP, "
-    "status STRING, attempts INT, error STRING"
-)
+class ServiceError(Exception):
+    """The service did not answer a sending, or answered with a failure."""
 
 
 class HttpJsonTransport:
-    """Calls the forecast service's JSON endpoint for one request (unix-time axis)."""
+    """Sends a call to the forecast service's JSON endpoint (unix-time axis)."""
 
     def __init__(self, base_url: str, timeout_s: float = 30.0):
         self.base_url = base_url
         self.timeout_s = timeout_s
 
-    def __call__(self, request: dict) -> dict:
+    def __call__(self, call: dict) -> dict:
         params = {
-            "latitude": request["latitude"],
-            "longitude": request["longitude"],
-            "start_date": str(request["first_day"]),
-            "end_date": str(request["last_day"]),
-            "hourly": ",".join(request["variables"]),
+            "latitude": call["latitude"],
+            "longitude": call["longitude"],
+            "start_date": str(call["start_date"]),
+            "end_date": str(call["end_date"]),
+            "hourly": ",".join(call["variables"]),
             "timeformat": "unixtime",
         }
-        if request.get("tz"):
-            params["timezone"] = request["tz"]
+        if call.get("timezone"):
+            params["timezone"] = call["timezone"]
         url = f"{self.base_url}?{urllib.parse.urlencode(params)}"
         with urllib.request.urlopen(url, timeout=self.timeout_s) as resp:
             body = json.loads(resp.read().decode("utf-8"))
@@ -65,66 +70,113 @@ class HttpJsonTransport:
             "end_s": (times[-1] + step) if times else start,
             "step_s": step,
             "utc_offset_s": int(body.get("utc_offset_seconds", 0)),
-            "variables": list(request["variables"]),
-            "series": [[float("nan") if v is None else float(v) for v in hourly[name]] for name in request["variables"]],
+            "series": [[None if v is None else float(v) for v in hourly[name]] for name in call["variables"]],
         }
 
 
-def call_with_retries(fn: Callable[[], dict], attempts: int = 5, backoff_s: float = 0.2,
+class RecordedReplies:
+    """Answers each sending of a call with its next recorded reply, by try number, then reply id."""
+
+    def __init__(self, replies: list[dict]):
+        self.left: dict[int, list[dict]] = {}
+        for reply in sorted(replies, key=lambda r: (r["try_no"], r["reply_id"]), reverse=True):
+            self.left.setdefault(reply["call_id"], []).append(reply)
+        self.begun: set[int] = set()
+
+    def __call__(self, call: dict) -> dict:
+        left = self.left.get(call["call_id"], [])
+        if call["call_id"] not in self.begun:  # an earlier load may have used some of them
+            self.begun.add(call["call_id"])
+            del left[max(len(left) - (call.get("sent") or 0), 0) :]
+        if not left:
+            raise ServiceError("no further reply")
+        reply = left.pop()
+        if reply["http_status"] != 200:
+            raise ServiceError(f"status {reply['http_status']}" if reply["http_status"] else "timed out")
+        return reply
+
+
+def call_with_retries(send: Callable[[], dict], sendings: int = SENDINGS, wait_s: float = 0.2,
                       sleep: Callable[[float], None] = time.sleep) -> tuple[dict | None, int, str | None]:
-    """(response, attempts used, last error): retries with waits backoff, 2*backoff, 4*backoff, ..."""
+    """(reply, sendings used, last error); waits wait_s, 2 * wait_s, 4 * wait_s, ... in between."""
     error = None
-    for i in range(attempts):
+    for turn in range(sendings):
         try:
-            return fn(), i + 1, None
-        except Exception as exc:  # any transport failure counts as a failed attempt
+            return send(), turn + 1, None
+        except Exception as exc:  # whatever goes wrong on the way counts as a failed sending
             error = f"{type(exc).__name__}: {exc}"
-            if i + 1 < attempts:
-                sleep(backoff_s * (2**i))
-    return None, attempts, error
+            if wait_s and turn + 1 < sendings:
+                sleep(wait_s * 2**turn)
+    return None, sendings, error
+
+
+class CallGroup(InputPartition):
+    """The calls that one task sends."""
+
+
+class ForecastReader(DataSourceReader):
+    """Sends every call of the folder ``calls`` and returns one row for each."""
+
+    def __init__(self, options: dict):
+        self.calls, self.url, self.replies = options["calls"], options.get("url"), options.get("replies")
+        self.sendings, self.wait_s = int(options.get("sendings", SENDINGS)), float(options.get("wait_s", 0.2))
+
+    def partitions(self) -> list[CallGroup]:
+        storage, folder = open_storage(self.calls)
+        from pyarrow.fs import FileSelector
+
+        names = (info.base_name for info in storage.get_file_info(FileSelector(folder)))
+        return [CallGroup(name) for name in sorted(names) if name.startswith("part=")]
+
+    def read(self, partition: CallGroup) -> Iterator[tuple]:
+        send = HttpJsonTransport(self.url) if self.url else RecordedReplies(self._rows(self.replies, partition.value))
+        for call in self._rows(self.calls, partition.value):
+            reply, used, error = call_with_retries(lambda: send(call), self.sendings, self.wait_s)
+            yield (call["call_id"], *((reply or {}).get(field) for field in REPLY_FIELDS), used, error)
+
+    @staticmethod
+    def _rows(folder: str, part: str) -> list[dict]:
+        storage, path = open_storage(f"{folder}/{part}")
+        if storage.get_file_info(path).type.name == "NotFound":
+            return []
+        return pq.read_table(path, filesystem=storage, partitioning=None).to_pylist()
+
+
+class ForecastSource(DataSource):
+    """The forecast service as ``spark.read.format("weather_forecast")``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "weather_forecast"
+
+    def schema(self) -> str:
+        return REPLY_SCHEMA
+
+    def reader(self, schema) -> ForecastReader:
+        return ForecastReader(dict(self.options))
 
 
-def fetch_blocks(requests: DataFrame, transport, variables: list[str] = MEASURES, attempts: int = 5,
-                 backoff_s: float = 0.2) -> DataFrame:
-    """Call the service for every request row; one result row per request.
+def fetch(spark: SparkSession, calls: DataFrame, replies: DataFrame | None = None, **options: str) -> DataFrame:
+    """Send every call; its columns with the reply that counts, ``sendings`` and the last ``error``.
 
-    ``requests`` needs request_id, location_id, latitude, longitude,
-    first_day, last_day and tz (nullable).  Successful rows carry the block;
-    failed ones have status 'error', empty arrays and the error text.  A
-    ``block_id`` is derived from the request and axis so reruns are stable.
+    ``calls`` has call_id, the coordinates, start_date, end_date, timezone and
+    variables; a column ``sent`` says how many recorded replies were used up
+    before.  The first successful reply of at most ``sendings`` counts, whatever it
+    holds.  A call that never succeeds has null reply columns and an error.
+    ``options`` are those of the source, such as ``url``.
     """
-    wanted = list(variables)
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                rec = {**rec, "variables": wanted}
-                resp, used, error = call_with_retries(lambda: transport(rec), attempts, backoff_s)
-                now = pd.Timestamp.now(tz="UTC")
-                if resp is None:
-                    out.append((rec["request_id"], rec["location_id"], 0, 0, 3600, [], [], 0, now, "error", used, error))
-                else:
-                    out.append((
-                        rec["request_id"], rec["location_id"], int(resp["start_s"]), int(resp["end_s"]),
-                        int(resp["step_s"]), list(resp["variables"]), [list(s) for s in resp["series"]],
-                        int(resp.get("utc_offset_s", 0)), now, "ok", used, None,
-                    ))
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
-
-    fetched = requests.select("request_id", "location_id", "latitude", "longitude", "first_day", "last_day", "tz")
-    result = fetched.mapInPandas(run, FETCH_SCHEMA)
-    return result.withColumn("block_id", F.xxhash64("request_id", "start_s", "end_s"))
-
-
-def station_requests(load_requests: DataFrame, locations: DataFrame) -> DataFrame:
-    """Service requests for load requests: coordinates and the requested day range."""
-    return load_requests.join(locations.select("location_id", "latitude", "longitude"), "location_id").select(
-        "request_id",
-        "location_id",
-        "latitude",
-        "longitude",
-        F.date_sub("as_of", F.col("days")).alias("first_day"),
-        F.date_sub("as_of", 1).alias("last_day"),
-        "tz",
-    )
+    work = new_work_dir(spark, "fetch")
+    parts = calls.count() // CALLS_PER_TASK + 1
+
+    def grouped(rows: DataFrame, name: str) -> str:
+        part = F.pmod(F.xxhash64("call_id"), F.lit(parts)).alias("part")
+        rows.select("*", part).repartition("part").write.partitionBy("part").parquet(f"{work}/{name}")
+        return f"{work}/{name}"
+
+    options["calls"] = grouped(calls, "calls")
+    if replies is not None:
+        options |= {"replies": grouped(replies, "replies"), "wait_s": "0"}
+    with_library(spark).dataSource.register(ForecastSource)
+    spark.read.format("weather_forecast").options(**options).load().write.parquet(f"{work}/answers")
+    # Kept, because reading the source again would send every call again.
+    return calls.join(spark.read.schema(REPLY_SCHEMA).parquet(f"{work}/answers"), "call_id")

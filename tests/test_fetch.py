@@ -1,72 +1,75 @@
-"""The forecast-service reader and the reload loop, with a transport that answers locally.
-
-The transport and its responses are made up for the tests; no network is used.
-"""
+"""The forecast-service source and repeated loads; all calls and replies are made up for the tests."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from meteolake.operators.blocks import decode_blocks
+from meteolake.operators import replies as R
 from meteolake.plans.reload import backfill_until_complete
-from meteolake.sources.forecast_api import call_with_retries, fetch_blocks
+from meteolake.sources.forecast_api import call_with_retries, fetch
+
+DAY = dt.date(2024, 1, 1)
+START = 1704067200
+CALLS = "call_id BIGINT, location_id BIGINT, latitude DOUBLE, longitude DOUBLE, start_date DATE, end_date DATE, timezone STRING, variables ARRAY<STRING>"
+REPLIES = "reply_id BIGINT, call_id BIGINT, try_no INT, http_status INT, start_s BIGINT, end_s BIGINT, step_s BIGINT, utc_offset_s INT, series ARRAY<ARRAY<DOUBLE>>"
+
+
+def call(call_id, location=7, days=1, variables=("rain",)):
+    return call_id, location, 6.2, -75.5, DAY, DAY + dt.timedelta(days=days - 1), None, list(variables)
+
+
+def answer(series, hours=None, start=START):
+    return 200, start, start + 3600 * (len(series[0]) if hours is None else hours), 3600, 0, series
 
 
-class FlakyTransport:
-    """Fails the first ``failures`` calls of each station, then returns a 24-hour block."""
+FAILED, TIMED_OUT = (500, None, None, None, None, None), (None, None, None, None, None, None)
 
-    def __init__(self, failures: dict):
-        self.failures = failures
-        self.calls: dict = {}
 
-    def __call__(self, request):
-        n = self.calls.get(request["location_id"], 0)
-        self.calls[request["location_id"]] = n + 1
-        if n < self.failures.get(request["location_id"], 0):
-            raise TimeoutError("service did not answer")
-        start = int(dt.datetime.combine(request["first_day"], dt.time(), dt.timezone.utc).timestamp())
-        hours = ((request["last_day"] - request["first_day"]).days + 1) * 24
-        series = [[float(i) for i in range(hours)] for _ in request["variables"]]
-        return {"start_s": start, "end_s": start + hours * 3600, "step_s": 3600, "utc_offset_s": 0,
-                "variables": request["variables"], "series": series}
+def tables(spark, calls, answers):
+    rows = [(100 * c + k, c, k, *a) for c, own in answers.items() for k, a in enumerate(own, 1)]
+    return spark.createDataFrame(calls, CALLS), spark.createDataFrame(rows[::-1], REPLIES)
 
 
 def test_retries_then_gives_up():
-    calls = []
+    waits = []
 
-    def fn():
-        calls.append(1)
+    def send():
         raise ConnectionError("refused")
 
-    resp, used, error = call_with_retries(fn, attempts=5, backoff_s=0.2, sleep=lambda s: None)
-    assert resp is None and used == 5 and "ConnectionError" in error and len(calls) == 5
-
-
-def test_fetch_blocks_decodes_and_reports_failures(spark):
-    requests = spark.createDataFrame(
-        [(1, 100, 6.2, -75.5, dt.date(2024, 3, 1), dt.date(2024, 3, 1), None),
-         (2, 200, 51.5, -0.1, dt.date(2024, 3, 1), dt.date(2024, 3, 2), None)],
-        "request_id BIGINT, location_id BIGINT, latitude DOUBLE, longitude DOUBLE, first_day DATE, last_day DATE, tz STRING",
-    ).coalesce(1)
-    fetched = fetch_blocks(requests, FlakyTransport({100: 2, 200: 9}), attempts=3, backoff_s=0.0).cache()
-    status = {r["location_id"]: (r["status"], r["attempts"]) for r in fetched.collect()}
-    assert status == {100: ("ok", 3), 200: ("error", 3)}
-    decoded = decode_blocks(fetched.where(F.col("status") == "ok"))
-    assert decoded.count() == 24
-    assert decoded.agg(F.max("temperature_2m")).first()[0] == 23.0
-
-
-def test_reload_rounds_until_loaded(spark, scratch):
-    log = spark.createDataFrame(
-        [(1, 100, "daily", dt.date(2024, 3, 2), 1, None, dt.datetime(2024, 3, 2), 1, "error", "timeout"),
-         (2, 200, "daily", dt.date(2024, 3, 2), 1, None, dt.datetime(2024, 3, 2), 1, "ok", None)],
-        "request_id BIGINT, location_id BIGINT, job STRING, as_of DATE, days INT, tz STRING, "
-        "requested_at TIMESTAMP, attempt INT, status STRING, error STRING",
-    )
-    locations = spark.createDataFrame([(100, 6.2, -75.5), (200, 51.5, -0.1)], "location_id BIGINT, latitude DOUBLE, longitude DOUBLE")
-    final = backfill_until_complete(
-        spark, log, locations, FlakyTransport({}), f"{scratch}/log", f"{scratch}/blocks", max_rounds=3
-    )
-    rows = {(r["location_id"], r["attempt"]): r["status"] for r in final.collect()}
-    assert rows == {(100, 1): "error", (200, 1): "ok", (100, 2): "ok"}
-    assert spark.read.parquet(f"{scratch}/blocks").count() == 1
+    reply, used, error = call_with_retries(send, sendings=4, wait_s=0.5, sleep=waits.append)
+    assert reply is None and used == 4 and "refused" in error and waits == [0.5, 1.0, 2.0]
+
+
+def test_first_success_of_six_sendings_counts(spark):
+    answers = {
+        1: [FAILED, TIMED_OUT, answer([[1.0, None, float("inf")]]), answer([[9.0, 9.0, 9.0]])],
+        2: [FAILED] * 6 + [answer([[1.0]])],  # too late
+        3: [answer([[1.0]], hours=2), answer([[1.0, 2.0]])],  # cut off: counts, but is of no use
+        4: [answer([[]]), answer([[1.0]])],  # empty
+        5: [answer([[1.0], [2.0], [3.0]])],
+    }
+    calls, replies = tables(spark, [call(k) for k in (1, 2, 3, 4, 6)] + [call(5, variables=["wind_speed_10m", "rain", "rain"])], answers)
+    answered = fetch(spark, calls, replies)
+    found = R.reply_hours(answered).orderBy("call_id", "hour").collect()
+    assert [(r["call_id"], r["hour"].hour, r["rain"], r["wind_speed_10m"]) for r in found] == [(1, 0, 1.0, None), (1, 1, None, None), (1, 2, None, None), (5, 0, 2.0, 1.0)]
+    silent = {r["call_id"]: (r["sendings"], r["error"]) for r in R.unanswered_calls(answered).collect()}
+    assert silent == {2: (6, "ServiceError: status 500"), 6: (6, "ServiceError: no further reply")}
+    assert [(r["call_id"], r["hours"], r["lengths"]) for r in R.unusable_replies(answered).collect()] == [(3, 2, [1])]
+
+
+def test_later_calls_win_within_their_days(spark):
+    calls, replies = tables(spark, [call(1), call(2)], {1: [answer([[1.0, 2.0, 3.0]], start=START - 3600)], 2: [answer([[None]])]})
+    hours = R.reply_hours(fetch(spark, calls, replies), keep=["start_date", "end_date"])
+    assert [r["rain"] for r in R.latest_call_hours(hours).orderBy("hour").collect()] == [None, 3.0]
+
+
+def test_calls_are_repeated_until_their_days_are_whole(spark):
+    full, half = [[1.0] * 24], [[1.0] * 12 + [None] * 12]
+    answers = {
+        1: [answer(full)],
+        2: [FAILED, answer(half), answer(half), FAILED, answer([[None] * 12 + [2.0] * 12])],
+        3: [FAILED] * 7 + [answer(full)],
+        4: [answer(half)] * 20,
+    }
+    calls, replies = tables(spark, [call(k, location=k) for k in range(1, 6)], answers)
+    found = {r["location_id"]: (r["hours"], r["round"], r["complete"]) for r in backfill_until_complete(spark, calls, replies).collect()}
+    assert found == {1: (24, 1, True), 2: (24, 3, True), 3: (24, 2, True), 4: (12, 1, False), 5: (0, None, False)}
+    assert backfill_until_complete(spark, calls.limit(0), replies).count() == 0

@@ -1,30 +1,11 @@
-"""Recorded service calls, the first load and the rain model; made-up replies are built here."""
-
-import datetime as dt
+"""The first load and the rain model."""
 
 from pyspark.sql import functions as F
 
 from meteolake.operators.rain_model import pattern_chances
-from meteolake.operators.replies import fetched_hours, latest_call_hours
 from meteolake.queries import blocks, quality
 
 
-def test_whole_reply_counts_and_other_days_are_dropped(spark):
-    day = dt.date(2024, 1, 1)
-    start, nan = 1704067200 - 3600, float("nan")  # one hour before the day
-    calls = spark.createDataFrame([(1, 7, day, day, ["rain"]), (2, 7, day, day, ["rain"]), (3, 7, day, day, ["rain"])], "call_id BIGINT, location_id BIGINT, start_date DATE, end_date DATE, variables ARRAY<STRING>")
-    replies = [
-        (1, 1, 1, 500, None, None, None, None),
-        (2, 1, 2, 200, start, start + 10800, 3600, [[9.0, nan, nan]]),
-        (3, 1, 3, 200, start, start + 10800, 3600, [[9.0, 1.0, 2.0]]),
-        (4, 2, 1, 200, start, start + 10800, 3600, [[9.0, nan, 5.0]]),
-        (5, 3, 1, 200, start, start + 10800, 3600, [[9.0]]),
-    ]
-    found = fetched_hours(calls, spark.createDataFrame(replies, "reply_id BIGINT, call_id BIGINT, try_no INT, http_status INT, start_s BIGINT, end_s BIGINT, step_s BIGINT, series ARRAY<ARRAY<DOUBLE>>"))
-    assert [(r["call_id"], r["rain"]) for r in found.orderBy("call_id", "hour").collect()] == [(1, 1.0), (1, 2.0), (2, None), (2, 5.0)]
-    assert [r["rain"] for r in latest_call_hours(found).orderBy("hour").collect()] == [None, 5.0]
-
-
 def test_first_load_fills_the_refined_zone(spark, sf_small):
     rows = blocks.initial_load(spark, sf_small).collect()
     assert rows and len({r["fecha"] for r in rows}) == len(rows)
