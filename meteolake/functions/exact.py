@@ -9,9 +9,11 @@ realistic scale), and the rounded mean is derived with integer arithmetic:
 
     round(S / n, 2) = sign(S) * ((|S| + 5000 n) div (10000 n)) / 100
 
-Values of 1e12 and more (fill values of broken sensors, as a rule) do not fit
-and are summed as doubles beside the exact sum; a mean that contains one is
-the double mean, whose last digits are beyond the 2 decimals anyway.
+Values from 1e9 are taken to 6 decimals as text spells them, because a double
+no longer holds a million times such a value.  Only values of 1e26 and more
+(fill values of broken sensors) do not fit; they are summed as doubles beside
+the exact sum.  A double of that size has no digits below a billion, so a mean
+that contains one has no decimals to get wrong.
 
 The aggregate buffers are these sums and a count, so Spark keeps the
 partial (map-side) hash aggregate and the result is independent of how rows
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 MICRO_PER_UNIT = 1_000_000
 EXACT_SUM_TYPE = "DECIMAL(38,0)"
-LARGE = "1e12"
+LARGE = "1e26"
 
 
 def q(name: str) -> str:
@@ -44,7 +46,8 @@ def lit(text: str) -> str:
 
 def micro_units_sql(x: str) -> str:
     """SQL: a double taken to 6 decimals, half away from zero, as a whole decimal."""
-    return f"CAST(round(({x}) * 1e6) AS DECIMAL(20,0))"
+    spelled = f"CAST(try_cast({x} AS DECIMAL(38,6)) * {MICRO_PER_UNIT} AS {EXACT_SUM_TYPE})"
+    return f"CASE WHEN abs({x}) < 1e9 THEN CAST(round(({x}) * 1e6) AS {EXACT_SUM_TYPE}) ELSE {spelled} END"
 
 
 def micro_sum(x: str) -> Column:
@@ -62,16 +65,15 @@ def rounded_ratio_sql(num: str, den: str, scale: int = 2, unit: int = MICRO_PER_
     """SQL: round(num / (den * unit), scale) half away from zero, as DOUBLE.
 
     ``num`` is in micro-units and ``den`` a positive count; NULL when ``den``
-    is NULL or 0.  Integral division of non-negative decimals is an exact
-    floor, so ties are exact and -0.0 never appears.
+    is NULL or 0.  The remainder is taken off before dividing, so the quotient
+    is an exact floor (``div`` would end at 64 bits), ties are exact and -0.0
+    never appears.
     """
     step = unit // (10**scale)
     half = step // 2
     d = f"CAST({den} AS {EXACT_SUM_TYPE})"
-    units = (
-        f"div(CAST(abs({num}) + {half} * {d} AS {EXACT_SUM_TYPE}), "
-        f"CAST({step} * {d} AS {EXACT_SUM_TYPE}))"
-    )
+    above, below = f"CAST(abs({num}) + {half} * {d} AS {EXACT_SUM_TYPE})", f"CAST({step} * {d} AS {EXACT_SUM_TYPE})"
+    units = f"CAST(({above} - {above} % {below}) / {below} AS {EXACT_SUM_TYPE})"
     return (
         f"CASE WHEN {d} > 0 THEN "
         f"(CASE WHEN {num} < 0 THEN -{units} ELSE {units} END) / {float(10**scale)!r}D END"
@@ -102,14 +104,24 @@ def rounded_mean_difference(sum_a: str, n_a: str, sum_b: str, n_b: str, scale: i
     )
 
 
+def _without_exponent(text: Column) -> Column:
+    """Decimal text with its point moved to where the exponent says; other text, and exponents over 99, stay."""
+    part = [F.regexp_extract(text, r"^([+-]?)([0-9]*)[.]?([0-9]*)[eE]([+-]?[0-9]{1,2})$", k) for k in range(1, 5)]
+    digits, exponent = F.concat(part[1], part[2]), part[3].try_cast("int")
+    point = F.length(part[1]) + exponent
+    padded = F.concat(F.repeat(F.lit("0"), F.greatest(1 - point, F.lit(0))), digits, F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0))))
+    whole = F.greatest(point, F.lit(1))
+    moved = F.concat(part[0], F.substring(padded, F.lit(1), whole), F.lit("."), F.substring(padded, whole + 1, F.length(padded)))
+    return F.when(exponent.isNotNull() & (digits != ""), moved).otherwise(text)
+
+
 def round_decimal_text(text: str | Column, scale: int = 2) -> Column:
     """Round the decimal value a text spells (not its binary double) half away from zero."""
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    t = _without_exponent(F.trim(F.col(text) if isinstance(text, str) else text))
     # Rounding half away from zero looks at one digit only; a cast that rounded
     # the later ones first could turn 1.00499... into 1.005.
     cut = F.regexp_replace(t, rf"^([+-]?[0-9]*\.[0-9]{{{scale + 1}}})[0-9]+$", "$1")
-    exact = F.coalesce(cut.try_cast(f"decimal(38,{scale + 1})"), t.try_cast("decimal(38,18)"))
-    written = F.when(t.rlike("[eE]"), t.try_cast("decimal(38,18)")).otherwise(exact)
+    written = F.coalesce(cut.try_cast(f"decimal(38,{scale + 1})"), t.try_cast("decimal(38,18)"))
     large = t.try_cast("double")  # beyond a decimal's range a double has no fraction
     return F.coalesce(
         (F.round(written, scale) + F.lit(0)).cast("double"), F.when(F.abs(large) < float("inf"), large)

@@ -117,33 +117,49 @@ def invalid_blocks(blocks: DataFrame) -> DataFrame:
     ).where(~F.col("_ok")).drop("_ok")
 
 
+def content_print(key: list[str] = RESPONSE_KEY):
+    """128 bits that stand for the columns ``key`` of a block; NaN equals NaN and -0.0 equals 0.0."""
+    plain = [F.transform(c, lambda a: F.transform(a, lambda x: x + F.lit(0.0))) if c == "series" else F.col(c) for c in key]
+    return F.struct(F.xxhash64(*plain).alias("one"), F.xxhash64(F.lit(1), *reversed(plain)).alias("two"))
+
+
+def first_deliveries(blocks: DataFrame, key: list[str] = RESPONSE_KEY) -> DataFrame:
+    """(block_id, first): for each block the smallest id among those with the same content.
+
+    Blocks meet by a fingerprint, so arrays take no part in shuffles by
+    content; those that meet are then compared in full.
+    """
+    prints = blocks.select("block_id", content_print(key).alias("print"))
+    met = prints.join(prints.groupBy("print").agg(F.min("block_id").alias("first")), "print").select("block_id", "first")
+    again = met.where("block_id <> first")
+    one = blocks.select("block_id", F.struct(*key).alias("one"))
+    two = blocks.select(F.col("block_id").alias("first"), F.struct(*key).alias("two"))
+    # Written as a search in a list, because a plain equality would become a key of the join.
+    same = again.join(one, "block_id").join(two, "first").where(F.array_contains(F.array("one"), F.col("two"))).select("block_id", "first")
+    return blocks.select("block_id").join(same, "block_id", "left").select("block_id", F.coalesce("first", "block_id").alias("first"))
+
+
 def response_classes(blocks: DataFrame) -> DataFrame:
     """One row per class of identical deliveries: block_id (smallest), request_id, copies, first_received.
 
-    Equality covers the whole response; NaN equals NaN.  The aggregate is
-    partial map-side, so a response delivered many times is pre-reduced
-    before the shuffle.
+    Equality covers the whole response; NaN equals NaN.
     """
-    return blocks.groupBy(*RESPONSE_KEY).agg(
-        F.min("block_id").alias("block_id"),
+    named = blocks.select("block_id", "request_id", "received_at").join(first_deliveries(blocks), "block_id")
+    return named.groupBy(F.col("first").alias("block_id"), "request_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("received_at").alias("first_received"),
-    ).select("block_id", "request_id", "copies", "first_received")
+    )
 
 
 def block_integrity(blocks: DataFrame) -> DataFrame:
     """Per block: hours, arrays, short, nan_values and duplicate_of.
 
     ``duplicate_of`` is the smallest other block with the same request,
-    axis, variables and series, when it is smaller than this block.  Classes
-    are found with an aggregate joined back on the response columns; adaptive
-    execution splits a heavily repeated response across tasks.
+    axis, variables and series, when it is smaller than this block.
     """
-    key = ["request_id", "start_s", "end_s", "step_s", "variables", "series"]
-    first = blocks.groupBy(*key).agg(F.min("block_id").alias("_first"))
+    first = first_deliveries(blocks, ["request_id", "start_s", "end_s", "step_s", "variables", "series"])
     checked = blocks.select(
         "block_id",
-        *key,
         hour_count().alias("hours"),
         F.size("series").cast("int").alias("arrays"),
         (~arrays_match_axis()).alias("short"),
@@ -153,14 +169,14 @@ def block_integrity(blocks: DataFrame) -> DataFrame:
             lambda acc, a: acc + F.size(F.filter(a, lambda x: F.isnan(x))).cast("long"),
         ).alias("nan_values"),
     )
-    joined = checked.join(first, key, "inner")
+    joined = checked.join(first, "block_id")
     return joined.select(
         "block_id",
         "hours",
         "arrays",
         "short",
         "nan_values",
-        F.when(F.col("_first") < F.col("block_id"), F.col("_first")).alias("duplicate_of"),
+        F.when(F.col("first") < F.col("block_id"), F.col("first")).alias("duplicate_of"),
     )
 
 

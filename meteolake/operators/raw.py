@@ -109,15 +109,13 @@ def raw_text_columns(fields: str = "fields") -> list[Column]:
     return out
 
 
-def read_raw_csv(raw_lines: DataFrame) -> DataFrame:
-    """Accepted, well-formed data lines as 23 text columns, keyed by (path, line_no)."""
-    lines = well_formed(accepted_lines(raw_lines))
-    return lines.select("path", "line_no", *raw_text_columns())
+def text_columns(lines: DataFrame) -> DataFrame:
+    """The well-formed of split lines as 23 text columns, keyed by (path, line_no)."""
+    return well_formed(lines).select("path", "line_no", *raw_text_columns())
 
 
-def bad_field_count_lines(raw_lines: DataFrame) -> DataFrame:
-    """Data lines of accepted files that do not split into 23 fields."""
-    lines = accepted_lines(raw_lines)
+def bad_field_count_lines(lines: DataFrame) -> DataFrame:
+    """Those of split lines that do not have 23 fields."""
     return lines.where(F.size("fields") != FIELD_COUNT).select(
         "path", "line_no", F.size("fields").alias("fields"), "text"
     )
@@ -228,7 +226,8 @@ def quarantine_lines(raw_lines: DataFrame) -> DataFrame:
     field is not an instant, 'value' when a non-empty trimmed measure is not a
     finite number.  Lines whose measures are merely empty are not listed.
     """
-    lines = accepted_lines(raw_lines)
+    # The generator keeps the filter on the reason from splitting the line again.
+    lines = raw_lines.where("line_no > 0").select("path", "line_no", "text", F.explode(F.array(split_fields("text"))).alias("fields"))
     bad_value = F.expr(
         " OR ".join(
             f"(trim({field_sql('fields', i + 1)}) != '' AND ({parse_measure_sql(field_sql('fields', i + 1))}) IS NULL)"
@@ -240,7 +239,5 @@ def quarantine_lines(raw_lines: DataFrame) -> DataFrame:
         .when(instant_column().isNull(), F.lit("date"))
         .when(bad_value, F.lit("value"))
     )
-    return (
-        lines.select("path", "line_no", reason.alias("reason"), "text")
-        .where(F.col("reason").isNotNull())
-    )
+    bad = lines.select("path", "line_no", reason.alias("reason"), "text").where(F.col("reason").isNotNull())
+    return bad.join(accepted_files(raw_lines).select("path"), "path", "left_semi").dropDuplicates(["path", "line_no"])

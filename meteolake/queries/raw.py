@@ -20,16 +20,19 @@ def read_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     Files with another header and lines with a wrong number of fields are
     written to ``rejected_files`` and ``rejected_lines`` in a folder of their own.
     """
-    lines = Tables(spark, tables_dir).raw_lines
-    write_rejects(lines, new_work_dir(spark, "raw-rejects"))
-    return raw.read_raw_csv(lines)
+    return read_and_report(Tables(spark, tables_dir).raw_lines, new_work_dir(spark, "raw-zone"))
 
 
-def write_rejects(raw_lines: DataFrame, folder: str) -> None:
-    """Report what reading the raw zone leaves out: whole files and single lines."""
+def read_and_report(raw_lines: DataFrame, folder: str) -> DataFrame:
+    """The text columns of all good lines; reports in ``folder`` name whole files and single lines left out."""
     files = raw.validate_headers(raw_lines).where(F.col("problem").isin("order", "columns"))
     files.drop("ok").write.parquet(f"{folder}/rejected_files")
-    raw.bad_field_count_lines(raw_lines).write.parquet(f"{folder}/rejected_lines")
+    # Stored once, so that good and bad lines come from one pass over the zone.
+    accepted = raw.accepted_lines(raw_lines).select("path", "line_no", "text", "fields")
+    accepted.write.parquet(f"{folder}/accepted_lines")
+    lines = raw_lines.sparkSession.read.schema(accepted.schema).parquet(f"{folder}/accepted_lines")
+    raw.bad_field_count_lines(lines).write.parquet(f"{folder}/rejected_lines")
+    return raw.text_columns(lines)
 
 
 def validate_raw_headers(spark: SparkSession, tables_dir: str) -> DataFrame:

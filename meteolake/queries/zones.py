@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.operators import daily
+from meteolake.operators import daily, donors
 from meteolake.plans import zones
 from meteolake.queries.common import CITY_A, CODES, LABELS, Tables
 from meteolake.schema import TEMPERATURE, refined_columns
@@ -28,6 +28,12 @@ def read_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_trusted(spark, tables_dir)
 
 
+def complete_station_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All hours of every station-day, those lost on the way filled from the nearest station of the city."""
+    t = Tables(spark, tables_dir)
+    return donors.complete_station_hours(build_trusted(spark, tables_dir), t.load_requests, t.locations, t.cities)
+
+
 def build_refined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 46-column daily comparison of the default cities, written and read back."""
     t = Tables(spark, tables_dir)

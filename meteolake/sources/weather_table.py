@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.schema import TABLE_SCHEMA
+from meteolake.session import shared_dir
 from meteolake.sources.tables import path_missing
 
 DAY_PARTITION = "day"
@@ -125,7 +126,9 @@ def _read_any(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     """The table folder with its stored columns (a day-partitioned table or any Parquet copy)."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return spark.read.schema(_stored_schema(schema)).parquet(path)
     return df
 
@@ -166,24 +169,22 @@ def append_rows(df: DataFrame, path: str, schema: T.StructType = TABLE_SCHEMA) -
 def new_keys_only(spark: SparkSession, df: DataFrame, path: str, key: list[str] = KEY) -> DataFrame:
     """Rows of ``df`` whose key the table does not hold yet (a left-anti join on the key).
 
-    Only the stored days between the first and last new one are read.
+    Only the folders of days that ``df`` brings are read.
     """
-    first, last = df.agg(F.min(F.to_date("date")), F.max(F.to_date("date"))).first()
+    days = [row["day"] for row in df.select(F.to_date("date").alias("day")).distinct().collect() if row["day"]]
     stored = spark.read.schema(_stored_schema(TABLE_SCHEMA)).parquet(path)
-    existing = stored.where(F.col(DAY_PARTITION).between(first, last) & F.col("date").isNotNull()).select(*key)
+    existing = stored.where(F.col(DAY_PARTITION).isin(days) & F.col("date").isNotNull()).select(*key)
     return df.join(existing, key, "left_anti")
 
 
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, key: list[str] = KEY) -> DataFrame:
     """Append only rows whose key is new, and return exactly the appended rows.
 
-    The new rows are written to a staging folder first (cutting the lineage
-    to the table they were compared with), then appended from there, so a
-    retried task can never compare against half-appended files.  Running it
-    again appends nothing.
+    The new rows are checkpointed first (cutting the lineage to the table
+    they were compared with), then appended from there, so a retried task can
+    never compare against half-appended files.  Running it again appends nothing.
     """
-    staged = f"{path.rstrip('/')}_staging/{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-    conform(new_keys_only(spark, df, path, key)).write.mode("overwrite").parquet(staged)
-    new_rows = spark.read.schema(TABLE_SCHEMA).parquet(staged)
+    shared_dir(spark)  # makes sure that there is a folder for the checkpoint
+    new_rows = conform(new_keys_only(spark, df, path, key)).checkpoint()
     append_rows(new_rows, path)
     return new_rows

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from meteolake.operators.blocks import RESPONSE_KEY, decode_blocks
+from meteolake.operators.blocks import content_print, decode_blocks
 from meteolake.operators.daily import daily_means
 from meteolake.operators.raw import validate_headers
 from meteolake.plans.incremental import ZONE_SCHEMA, ensure_trusted_zone, merge_into_trusted
-from meteolake.schema import TABLE_SCHEMA, TRUSTED_COLUMNS
+from meteolake.schema import MEASURES, TABLE_SCHEMA, TRUSTED_COLUMNS
 from meteolake.sources.tables import path_missing
 
 RAW_LINES_SCHEMA = "city STRING, path STRING, line_no INT, text STRING, modified_at TIMESTAMP"
@@ -33,6 +33,7 @@ BLOCKS_SCHEMA = (
     "block_id BIGINT, request_id BIGINT, location_id BIGINT, start_s BIGINT, end_s BIGINT, step_s BIGINT, "
     "variables ARRAY<STRING>, series ARRAY<ARRAY<DOUBLE>>, utc_offset_s INT, received_at TIMESTAMP"
 )
+DECODED_SCHEMA = "block_id BIGINT, request_id BIGINT, location_id BIGINT, hour TIMESTAMP, " + ", ".join(f"{m} DOUBLE" for m in MEASURES)
 
 
 def _stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -144,31 +145,44 @@ def decode_blocks_once(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Decode API blocks as they arrive, ignoring repeated deliveries of a response.
+    """Decode API blocks as they arrive, keeping one copy of a repeatedly delivered response.
 
-    A response already kept by an earlier batch is skipped; within a batch
-    the smallest block id of each response is kept.  Kept blocks and their
-    decoded rows are written to per-batch folders (overwritten on replay).
+    The copy with the smallest block id counts, also when it arrives last: then
+    the rows written for another copy are withdrawn.  Known responses are kept
+    as fingerprints by the day they begin, so a batch reads only the days it
+    brings.  Every batch writes folders of its own (overwritten on replay);
+    :func:`decoded_so_far` reads the rows that still stand.
     """
-    kept_path = f"{output_path.rstrip('/')}_kept"
+    output = output_path.rstrip("/")
+
+    def write(rows: DataFrame, name: str, batch_id: int, *folders: str) -> None:
+        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*folders, "batch_id").parquet(f"{output}/{name}")
 
     def batch(blocks: DataFrame, batch_id: int) -> None:
-        blocks = blocks.persist()
-        try:
-            firsts = blocks.groupBy(*RESPONSE_KEY).agg(F.min("block_id").alias("block_id"))
-            stored = _stored(spark, kept_path)
-            if stored is not None:
-                seen = stored.where(F.col("batch_id") < batch_id).select(*RESPONSE_KEY)
-                firsts = firsts.join(seen, RESPONSE_KEY, "left_anti")
-            kept_ids = firsts.select("block_id").checkpoint()
-            kept = blocks.join(kept_ids, "block_id", "left_semi")
-            kept.select(*RESPONSE_KEY, "block_id").withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-                "overwrite"
-            ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(kept_path)
-            decode_blocks(kept).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch_id").parquet(output_path)
-        finally:
-            blocks.unpersist()
+        day = F.to_date(F.timestamp_seconds("start_s")).alias("day")
+        arrived = blocks.select("block_id", content_print().alias("print"), day).groupBy("day", "print").agg(F.min("block_id").alias("block_id"))
+        arrived = arrived.checkpoint()
+        days = [row["day"] for row in arrived.select("day").distinct().collect()]
+        stored = _stored(spark, f"{output}/known")
+        if stored is None:
+            fresh = arrived.withColumn("earlier", F.lit(None).cast("long"))
+        else:
+            known = stored.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)).groupBy("day", "print").agg(F.min("block_id").alias("earlier"))
+            fresh = arrived.join(known, ["day", "print"], "left").where("earlier IS NULL OR block_id < earlier")
+        fresh = fresh.checkpoint()
+        # What is known is written last: until then a replay finds the state that this run found.
+        write(decode_blocks(blocks.join(fresh.select("block_id"), "block_id", "left_semi")), "decoded", batch_id)
+        write(fresh.where("earlier IS NOT NULL").select(F.col("earlier").alias("block_id")), "withdrawn", batch_id)
+        write(fresh.select("print", "block_id", "day"), "known", batch_id, "day")
 
     return _run(block_stream, batch, checkpoint, available_now)
+
+
+def decoded_so_far(spark: SparkSession, output_path: str) -> DataFrame:
+    """The hours that :func:`decode_blocks_once` has written and not withdrawn."""
+    output = output_path.rstrip("/")
+    decoded = spark.read.schema(DECODED_SCHEMA).parquet(f"{output}/decoded")
+    withdrawn = _stored(spark, f"{output}/withdrawn")
+    return decoded if withdrawn is None else decoded.join(withdrawn.select("block_id"), "block_id", "left_anti")

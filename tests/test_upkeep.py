@@ -58,6 +58,7 @@ def test_compacted_zone_holds_every_line_unchanged(spark, sf_small, scratch):
     lines = spark.read.parquet(f"{sf_small}/raw_lines.parquet")
     compact = upkeep.compact_raw_zone(lines, f"{scratch}/zone")
     kept = ["path", "line_no", "text", "modified_at"]
+    assert compact.columns == ["city", "month", "path", "line_no", "text", "modified_at"]
     assert compact.count() == lines.count()
     assert compact.select(kept).exceptAll(lines.select(kept)).isEmpty()
     assert compact.where("city rlike '[A-Z]'").isEmpty()
@@ -70,7 +71,7 @@ def test_rejected_files_and_lines_are_reported(spark, sf_small, scratch):
     header = ",".join(["date", *MEASURES])
     made = [("a", "raw/a/st1/weather_2024-01-01.csv", 0, header), ("a", "raw/a/st1/weather_2024-01-01.csv", 1, "2024-01-01 00:00:00,1"), ("a", "raw/a/st1/weather_2024-01-02.csv", 0, "day,x")]
     rows = spark.createDataFrame([(*r, dt.datetime(2024, 1, 3)) for r in made], lines.schema)
-    raw_queries.write_rejects(rows, scratch + "/rejects")
+    assert raw_queries.read_and_report(rows, scratch + "/rejects").count() == 0
     assert [r["path"][-14:] for r in spark.read.parquet(scratch + "/rejects/rejected_files").collect()] == ["2024-01-02.csv"]
     assert [r["line_no"] for r in spark.read.parquet(scratch + "/rejects/rejected_lines").collect()] == [1]
 
