@@ -3,7 +3,8 @@
 Multiple-instance learning: a document is toxic if any of its sentences is.
 Each sentence gets a probability from the parts of its words, a noisy-or
 combines them into the document's, and only the latter is compared with the
-label.  The same sentence scores then show where the offence lies.
+label.  The same sentence scores then show where the offence lies.  Sentences
+without evidence add nothing, so that a text is not toxic for being long.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from meteolake.llm.common import stored
 SENTENCE = re.compile(r"[^.!?\n]+")
 #: Labelled documents of each label that the model is fitted on, at most.
 SAMPLE_PER_LABEL = 10_000
+#: Log odds from which a sentence counts: a chance of 5 %.
+EVIDENCE = -3.0
 #: Word parts that carry a weight, at most.
 PARTS = 4096
 
@@ -58,14 +61,14 @@ class SentenceScorer(dict):
 
     def score(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """Probability of the document and the sentences that are likelier toxic than not."""
+        quiet = np.logaddexp(0.0, self.model.bias) if SENTENCE.search(text) else 0.0  # once for the whole text
         if not any(map(self.__getitem__, text.split())):
-            quiet = np.logaddexp(0.0, self.model.bias) * len(SENTENCE.findall(text))
             return float(-np.expm1(-quiet)), []
         spans = [m.span() for m in SENTENCE.finditer(text)]
         logits = self.model.bias + np.array([sum(map(self.__getitem__, text[a:b].split())) for a, b in spans])
         miss = np.logaddexp(0.0, logits)  # -log of the chance that a sentence is clean
         found = np.flatnonzero(logits >= 0)
-        return float(-np.expm1(-miss.sum())), [(*spans[k], float(-np.expm1(-miss[k]))) for k in found]
+        return float(-np.expm1(-quiet - miss[logits >= EVIDENCE].sum())), [(*spans[k], float(-np.expm1(-miss[k]))) for k in found]
 
 
 def _part_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +148,7 @@ def _train(table: pa.Table, odds: np.ndarray, rounds: int) -> tuple[np.ndarray,
     sentence = table["sentences"].combine_chunks().flatten().to_numpy()
     spots, spot = np.unique(doc.astype(np.int64) << 32 | sentence, return_inverse=True)
     owner = (spots >> 32).astype(np.int64)
-    silent = sizes - np.bincount(owner, minlength=len(label))
+    silent = (sizes > 0).astype(float)  # every text has one base chance
     importance = np.where(label, 0.5 / max(label.sum(), 1), 0.5 / max((~label).sum(), 1))
     values = np.r_[np.clip(odds, 0, 3) / 4, -6.0]
     first, second = np.zeros_like(values), np.zeros_like(values)
