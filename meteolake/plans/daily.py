@@ -15,6 +15,7 @@ nothing.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +55,18 @@ def daily_run(
     codes: tuple[str, str],
     as_of: dt.date,
 ) -> DataFrame:
-    """Run the nightly chain for ``as_of``; return the refined rows of the final build."""
+    """Run the nightly chain for ``as_of``; return the refined rows of the final build.
+
+    A day without rows in the weather table is logged, and the zones are rebuilt all the same.
+    """
     day = as_of - dt.timedelta(days=1)
     ingest.ingest_day_csv(blocks, load_requests, stations, as_of, landing_root)
     ingest.ingest_day_db(spark, blocks, load_requests, stations, as_of, table_path)
     table = weather_table.read_table(spark, table_path)
-    ingest.export_day(spark, table, day, stations, landing_root)
+    try:
+        ingest.export_day(spark, table, day, stations, landing_root)
+    except ingest.NoRows as quiet:
+        logging.getLogger(__name__).warning("nothing exported: %s", quiet)
     landed = read_raw_lines(spark, landing_root)
     combined = replace_landed_files(raw_lines, landed)
     zones.build_trusted(combined, stations, trusted_path)
