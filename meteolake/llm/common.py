@@ -2,30 +2,14 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
 from collections.abc import Iterator
-from functools import lru_cache
-from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from meteolake.session import new_work_dir
+from meteolake.session import new_work_dir, with_library
 
-
-@lru_cache(maxsize=8)
-def _package_archive(application: str) -> str:
-    package = Path(__file__).resolve().parents[1]
-    return shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
-
-
-def with_library(spark: SparkSession) -> SparkSession:
-    """Send this package to the executors, whose Python workers import it."""
-    archive = _package_archive(spark.sparkContext.applicationId)
-    if not any(file.endswith(f"/{Path(archive).name}") for file in spark.sparkContext.listFiles):
-        spark.sparkContext.addPyFile(archive)
-    return spark
+__all__ = ["stored", "whole_groups", "with_library"]
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
