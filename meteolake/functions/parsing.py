@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meteolake.schema import BYTE_ORDER_MARK, MEASURES, RAW_COLUMNS, RAW_HEADER
+from meteolake.schema import BYTE_ORDER_MARK, RAW_COLUMNS, RAW_HEADER
 
 # A plain decimal number, optionally signed, with an optional exponent.
 # Possessive quantifiers keep the match linear (no backtracking).
@@ -121,14 +121,3 @@ def header_problem(header: str | Column) -> Column:
 def split_fields(text: str | Column) -> Column:
     """Split a CSV line on commas, keeping trailing empty fields."""
     return F.split(_col(text), ",", -1)
-
-
-def measure_fields(fields: str | Column) -> list[Column]:
-    """The 22 measure texts of a split line, bound to the header names by position."""
-    arr = _col(fields)
-    return [arr.getItem(i + 1).alias(m) for i, m in enumerate(MEASURES)]
-
-
-def empty_to_null(text: str | Column) -> Column:
-    t = _col(text)
-    return F.when(t != "", t)

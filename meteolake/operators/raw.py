@@ -22,7 +22,6 @@ from meteolake.functions.parsing import (
     header_problem,
     field_sql,
     parse_instant,
-    parse_measure,
     parse_measure_sql,
     split_fields,
     station_from_path,

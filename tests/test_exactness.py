@@ -16,7 +16,7 @@ from meteolake.functions.exact import micro_sum, round_decimal_text, rounded_mea
 from meteolake.operators import blocks, donors, raw
 from meteolake.plans import ingest
 from meteolake.schema import MEASURES, TABLE_SCHEMA, TRUSTED_SCHEMA
-from meteolake.sinks import raw_zone
+from meteolake.sinks import raw_zone, zones
 from meteolake.sources import weather_table
 from meteolake.streaming import jobs
 
@@ -133,3 +133,10 @@ def test_quarantine_splits_each_line_once(spark, sf_small):
     bad = raw.quarantine_lines(spark.read.parquet(f"{sf_small}/raw_lines.parquet"))
     plan = bad._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_zone_write_replaces_everything(spark, scratch):
+    path = f"{scratch}/zone"
+    for rows in ([(1, "a"), (2, "b")], [(3, "b"), (3, "b")]):
+        zones.write_zone_parquet(spark.createDataFrame(rows, "id INT, part STRING"), path, ["part"])
+        assert sorted(map(tuple, spark.read.parquet(path).select("id", "part").collect())) == rows
