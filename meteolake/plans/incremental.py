@@ -5,8 +5,8 @@ cleaned on their own and merged into the trusted zone day by day, with the
 same choice rule as a full rebuild (latest landed file, then greatest path,
 then greatest line).  The trusted zone keeps each row's provenance for that
 purpose.  Only the days the new files touch are read and rewritten (dynamic
-partition overwrite); the merged rows are checkpointed first because they
-are written over the partitions they were read from.  Merging the same files
+partition overwrite); the merged rows are stored first because they are
+written over the partitions they were read from.  Merging the same files
 again changes nothing.
 
 The refined zone is kept partitioned by day for the same reason: only the
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.operators.daily import refined_daily
-from meteolake.operators.trusted import trusted_with_provenance
+from meteolake.operators.trusted import trusted_candidates, trusted_with_provenance
 from meteolake.schema import TRUSTED_COLUMNS, TRUSTED_SCHEMA, refined_schema
+from meteolake.session import stored
 from meteolake.sources.tables import path_missing
 
 ZONE_SCHEMA = T.StructType(
@@ -51,8 +52,12 @@ def _touched_days(rows: DataFrame) -> list:
 
 
 def merge_into_trusted(spark: SparkSession, trusted_path: str, new_lines: DataFrame, stations: DataFrame) -> list:
-    """Merge the trusted rows of newly landed raw lines into the zone; return the touched days."""
-    new_rows = trusted_with_provenance(new_lines, stations).checkpoint()
+    """Merge the trusted rows of newly landed raw lines into the zone; return the touched days.
+
+    Rows move once: ranges of days and stations both bring the candidates of a
+    station-hour together and keep the rows of a day in few files.
+    """
+    new_rows = stored(trusted_candidates(new_lines, stations), "merge-new").where("complete").drop("complete")
     days = _touched_days(new_rows)
     if not days:
         return []
@@ -62,19 +67,20 @@ def merge_into_trusted(spark: SparkSession, trusted_path: str, new_lines: DataFr
         .where(F.col("fecha").isin(days))
         .select(*new_rows.columns)
     )
-    w = Window.partitionBy("location_id", "hour").orderBy(
+    key = ["fecha", "location_id", "hour"]
+    w = Window.partitionBy(*key).orderBy(
         F.col("src_landed_at").desc(), F.col("src_path").desc(), F.col("src_line_no").desc()
     )
     merged = (
         existing.unionByName(new_rows)
+        .repartitionByRange(*key)
         .withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
         .drop("_rank")
-        .checkpoint()
     )
     (
-        merged.hint("rebalance", "fecha")
-        .sortWithinPartitions("fecha", "location_id", "hour")
+        stored(merged, "merged")
+        .sortWithinPartitions(*key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("fecha")

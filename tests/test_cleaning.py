@@ -12,7 +12,9 @@ from meteolake.functions.parsing import parse_instant, parse_measure
 from meteolake.operators import daily, raw
 from meteolake.operators.stations import station_cities
 from meteolake.operators.trusted import trusted_rows
+from meteolake.plans import incremental
 from meteolake.schema import FAMILIES, MEASURES, RAW_HEADER
+from meteolake.session import stored
 
 T0 = dt.datetime(2024, 3, 10, tzinfo=dt.timezone.utc)
 
@@ -189,3 +191,21 @@ def test_line_text_is_shuffled_once_by_path(spark, sf_small):
         assert plan.count("IsNotNull(line_no), EqualTo(line_no,0)") == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", auto)
+
+
+def test_merged_rows_are_shuffled_once(spark, scratch, monkeypatch):
+    plans = {}
+
+    def kept(rows, name):
+        plans[name] = rows._jdf.queryExecution().sparkPlan().toString()
+        return stored(rows, name)
+
+    monkeypatch.setattr(incremental, "stored", kept)
+    zone, stations, golden = f"{scratch}/zone", _stations(spark), _golden(spark)
+    newer = _raw(spark, [("raw/alta/st1/weather_late.csv", [RAW_HEADER, _line("2024-03-01 05:00:00+00:00", 1, 1, 1)] * 2, T0 + dt.timedelta(days=1))])
+    incremental.ensure_trusted_zone(spark, zone)
+    for lines in (golden, newer, golden, newer):
+        incremental.merge_into_trusted(spark, zone, lines, stations)
+    found = spark.read.parquet(zone).select(*trusted_rows(golden, stations).columns)
+    assert sorted(found.collect()) == sorted(trusted_rows(golden.union(newer), stations).collect())
+    assert plans["merged"].count("Exchange") == 1
