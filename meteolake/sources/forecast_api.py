@@ -17,6 +17,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,11 @@ REPLY_SCHEMA = (
     "series ARRAY<ARRAY<DOUBLE>>, sendings INT, error STRING"
 )
 REPLY_FIELDS = ["start_s", "end_s", "step_s", "utc_offset_s", "series"]
+#: ``REPLY_SCHEMA`` as the source hands rows over.
+ANSWER = pa.schema(
+    [("call_id", pa.int64()), ("start_s", pa.int64()), ("end_s", pa.int64()), ("step_s", pa.int64()), ("utc_offset_s", pa.int32()),
+     ("series", pa.list_(pa.list_(pa.float64()))), ("sendings", pa.int32()), ("error", pa.string())]
+)
 
 
 class ServiceError(Exception):
@@ -76,12 +82,16 @@ class HttpJsonTransport:
 
 
 class RecordedReplies:
-    """Answers each sending of a call with its next recorded reply, by try number, then reply id."""
+    """Answers each sending of a call with its next recorded reply, by try number, then reply id.
+
+    The replies stay in their Arrow table; only the one that is sent is unpacked.
+    """
 
-    def __init__(self, replies: list[dict]):
-        self.left: dict[int, list[dict]] = {}
-        for reply in sorted(replies, key=lambda r: (r["try_no"], r["reply_id"]), reverse=True):
-            self.left.setdefault(reply["call_id"], []).append(reply)
+    def __init__(self, replies: pa.Table | None):
+        self.replies, self.left = replies, {}
+        keys = replies.select(["try_no", "reply_id", "call_id"]).to_pylist() if replies else []
+        for row in sorted(range(len(keys)), key=lambda k: (keys[k]["try_no"], keys[k]["reply_id"]), reverse=True):
+            self.left.setdefault(keys[row]["call_id"], []).append(row)
         self.begun: set[int] = set()
 
     def __call__(self, call: dict) -> dict:
@@ -91,7 +101,7 @@ class RecordedReplies:
             del left[max(len(left) - (call.get("sent") or 0), 0) :]
         if not left:
             raise ServiceError("no further reply")
-        reply = left.pop()
+        (reply,) = self.replies.slice(left.pop(), 1).to_pylist()
         if reply["http_status"] != 200:
             raise ServiceError(f"status {reply['http_status']}" if reply["http_status"] else "timed out")
         return reply
@@ -127,18 +137,20 @@ class ForecastReader(DataSourceReader):
         names = (info.base_name for info in storage.get_file_info(FileSelector(folder)))
         return [CallGroup(name) for name in sorted(names) if name.startswith("part=")]
 
-    def read(self, partition: CallGroup) -> Iterator[tuple]:
-        send = HttpJsonTransport(self.url) if self.url else RecordedReplies(self._rows(self.replies, partition.value))
-        for call in self._rows(self.calls, partition.value):
+    def read(self, partition: CallGroup) -> Iterator[pa.RecordBatch]:
+        """A batch for each call: Spark would gather thousands of rows as Python objects first."""
+        send = HttpJsonTransport(self.url) if self.url else RecordedReplies(self._table(self.replies, partition.value))
+        for call in self._table(self.calls, partition.value).to_pylist():
             reply, used, error = call_with_retries(lambda: send(call), self.sendings, self.wait_s)
-            yield (call["call_id"], *((reply or {}).get(field) for field in REPLY_FIELDS), used, error)
+            answer = {field: (reply or {}).get(field) for field in REPLY_FIELDS}
+            yield pa.RecordBatch.from_pylist([answer | {"call_id": call["call_id"], "sendings": used, "error": error}], ANSWER)
 
     @staticmethod
-    def _rows(folder: str, part: str) -> list[dict]:
+    def _table(folder: str, part: str) -> pa.Table | None:
         storage, path = open_storage(f"{folder}/{part}")
         if storage.get_file_info(path).type.name == "NotFound":
-            return []
-        return pq.read_table(path, filesystem=storage, partitioning=None).to_pylist()
+            return None
+        return pq.read_table(path, filesystem=storage, partitioning=None, use_threads=False)
 
 
 class ForecastSource(DataSource):

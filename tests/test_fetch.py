@@ -1,10 +1,14 @@
 """The forecast-service source and repeated loads; all calls and replies are made up for the tests."""
 
 import datetime as dt
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from meteolake.operators import replies as R
 from meteolake.plans.reload import backfill_until_complete
-from meteolake.sources.forecast_api import call_with_retries, fetch
+from meteolake.sources.forecast_api import ANSWER, CallGroup, ForecastReader, call_with_retries, fetch
 
 DAY = dt.date(2024, 1, 1)
 START = 1704067200
@@ -38,6 +42,17 @@ def test_retries_then_gives_up():
     assert reply is None and used == 4 and "refused" in error and waits == [0.5, 1.0, 2.0]
 
 
+def test_answers_leave_the_source_one_by_one(scratch):
+    reply = {"call_id": 1, "reply_id": 5, "try_no": 1, "http_status": 200, "start_s": START, "end_s": START + 7200, "step_s": 3600, "utc_offset_s": 0, "series": [[1.0, None]]}
+    for name, rows in (("calls", [{"call_id": 1}, {"call_id": 2}]), ("replies", [reply])):
+        os.makedirs(f"{scratch}/{name}/part=0")
+        pq.write_table(pa.Table.from_pylist(rows), f"{scratch}/{name}/part=0/rows.parquet")
+    reader = ForecastReader({"calls": f"{scratch}/calls", "replies": f"{scratch}/replies", "wait_s": "0"})
+    batches = list(reader.read(CallGroup("part=0")))
+    assert [(b.num_rows, b.schema) for b in batches] == [(1, ANSWER)] * 2
+    assert [b.to_pylist()[0]["series"] for b in batches] == [[[1.0, None]], None]
+
+
 def test_first_success_of_six_sendings_counts(spark):
     answers = {
         1: [FAILED, TIMED_OUT, answer([[1.0, None, float("inf")]]), answer([[9.0, 9.0, 9.0]])],
