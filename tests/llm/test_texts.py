@@ -31,6 +31,23 @@ def test_page_text_without_the_frame(spark):
     assert found[6]["text"] == "" and found[7]["text"] == "just text" and len(found) == 8
 
 
+def test_rare_kinds_of_page_count_for_the_wrapper(spark):
+    # Made-up pages of 101 kinds: only the rarest shows that the heading is no part of the template.
+    names = [a + b for a in "bcdfghjklmn" for b in "bcdfghjklmn"][:101]
+    rows = [(2 * k + copy, "http://a.test/", f"<article><h1>{'Other' if k == 100 else 'Same'}</h1><p>Text {k} {copy}</p><div class=z{name}>x</div></article>") for k, name in enumerate(names) for copy in range(1 if k == 100 else 2)]
+    found = {r["page_id"]: r["text"] for r in html_extract.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0].startswith("Same\nText 0 0") and found[200].startswith("Other\nText 100 0") and len(found) == 201
+
+
+def test_article_deep_down_or_far_behind_is_found():
+    far = "".join(f"<div class={a}{b}>x</div>" for a in "bcdfghjklmnpqrstvwxyz" for b in "bcdfghjklmnpqrstvwxyz")
+    for before in ("<div>" * 60, far):
+        source = f"{before}<article class=post><h1>Title</h1><article>First</article><p>Second</p></article>"
+        page = html_extract.Page(source)
+        slots = {name for slot, block in page.blocks if block != "x" for name in [page.slots[slot][1]]}
+        assert slots == {"article"} and [b for _, b in page.blocks if b != "x"] == ["Title", "First", "Second"]
+
+
 def test_url_rules_and_model(spark):
     rules = [url_filter.Rule("com", "/", "allow"), url_filter.Rule("shop.com", "/en/", "block")]
     urls = ["https://WWW.Shop.com/en/1?x", "http://myshop.com/en/", "http://best-casino.org/en/5", "http://town-library.org/en/5", None, "no address", "http://a.com"]
