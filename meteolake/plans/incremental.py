@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.operators.daily import refined_daily
-from meteolake.operators.trusted import trusted_candidates, trusted_with_provenance
+from meteolake.operators.raw import unusual_files
+from meteolake.operators.trusted import trusted_candidates
 from meteolake.schema import TRUSTED_COLUMNS, TRUSTED_SCHEMA, refined_schema
 from meteolake.session import stored
 from meteolake.sources.tables import path_missing
@@ -57,7 +58,9 @@ def merge_into_trusted(spark: SparkSession, trusted_path: str, new_lines: DataFr
     Rows move once: ranges of days and stations both bring the candidates of a
     station-hour together and keep the rows of a day in few files.
     """
-    new_rows = stored(trusted_candidates(new_lines, stations), "merge-new").where("complete").drop("complete")
+    # The planner knows the size of stored tables, so that these small ones are not joined by a shuffle of all text.
+    unusual, stations = stored(unusual_files(new_lines), "unusual-files"), stored(stations, "stations")
+    new_rows = stored(trusted_candidates(new_lines, stations, unusual), "merge-new").where("complete").drop("complete")
     days = _touched_days(new_rows)
     if not days:
         return []
@@ -91,8 +94,10 @@ def merge_into_trusted(spark: SparkSession, trusted_path: str, new_lines: DataFr
 
 def changed_city_days(spark: SparkSession, new_lines: DataFrame, stations: DataFrame, labels: tuple[str, ...]) -> list:
     """Days on which new lines give trusted rows for any of the labelled cities."""
-    rows = trusted_with_provenance(new_lines, stations).where(F.col("ciudad").isin(*labels))
-    return _touched_days(rows)
+    unusual, wanted = stored(unusual_files(new_lines), "unusual-files"), stored(stations.where(F.col("ciudad").isin(*labels)), "stations")
+    # A station-hour has a trusted row if any of its lines is complete; which one is chosen does not matter here.
+    days = trusted_candidates(new_lines, wanted, unusual).groupBy("fecha").agg(F.max("complete").alias("complete"))
+    return _touched_days(days.where("complete"))
 
 
 def write_refined_days(

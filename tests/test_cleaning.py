@@ -209,3 +209,24 @@ def test_merged_rows_are_shuffled_once(spark, scratch, monkeypatch):
     found = spark.read.parquet(zone).select(*trusted_rows(golden, stations).columns)
     assert sorted(found.collect()) == sorted(trusted_rows(golden.union(newer), stations).collect())
     assert plans["merged"].count("Exchange") == 1
+
+
+def test_new_lines_meet_their_files_without_a_shuffle(spark, scratch, monkeypatch):
+    plans = {}
+
+    def kept(rows, name):
+        plans[name] = rows._jdf.queryExecution().sparkPlan().toString()
+        return stored(rows, name)
+
+    monkeypatch.setattr(incremental, "stored", kept)
+    # Made up for the test: a file whose lines differ in their time, landed when the later one did, and one with a wrong header.
+    early = _raw(spark, [("raw/alta/st1/weather_a.csv", [RAW_HEADER, _line("2024-03-01 05:00:00+00:00", 1, 1, 1)], T0)])
+    late = early.where("line_no = 0").withColumn("modified_at", F.col("modified_at") + F.expr("INTERVAL 2 DAYS"))
+    other = _raw(spark, [("raw/alta/st1/weather_b.csv", [RAW_HEADER, _line("2024-03-01 05:00:00+00:00", 2, 2, 2)], T0 + dt.timedelta(days=1))])
+    bad = _raw(spark, [("raw/alta/st1/weather_c.csv", ["date,rain", _line("2024-03-01 06:00:00+00:00", 3, 3, 3)], T0)])
+    lines, stations = early.where("line_no > 0").union(late).union(other).union(bad), _stations(spark)
+    incremental.ensure_trusted_zone(spark, f"{scratch}/zone")
+    incremental.merge_into_trusted(spark, f"{scratch}/zone", lines, stations)
+    found = spark.read.parquet(f"{scratch}/zone").select(*trusted_rows(lines, stations).columns).collect()
+    assert found == trusted_rows(lines, stations).collect() and [row["rain"] for row in found] == [1.0]
+    assert "SortMergeJoin" not in plans["merge-new"]
