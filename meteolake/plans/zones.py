@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators.daily import refined_daily
-from meteolake.operators.raw import validate_headers
+from meteolake.operators.raw import unusual_files, validate_headers
 from meteolake.operators.trusted import trusted_with_provenance
 from meteolake.schema import TRUSTED_COLUMNS, TRUSTED_SCHEMA, refined_columns, refined_schema
+from meteolake.session import stored
 from meteolake.sources.tables import path_missing
 
 
@@ -65,7 +66,9 @@ def build_trusted(
     Files whose header is not the standard one are written to
     ``rejected_path`` (path, header, problem, data_lines) when given.
     """
-    write_trusted(trusted_with_provenance(raw_lines, stations), trusted_path)
+    # The planner knows the size of stored tables, so that these small ones are not joined by a shuffle of all text.
+    unusual, stations = stored(unusual_files(raw_lines), "unusual-files"), stored(stations, "stations")
+    write_trusted(trusted_with_provenance(raw_lines, stations, unusual), trusted_path)
     if rejected_path is not None:
         # A leading byte-order mark is tolerated; other header problems reject the file.
         rejected = validate_headers(raw_lines).where(F.col("problem").isin("order", "columns"))
