@@ -34,6 +34,17 @@ def test_word_end_ids():
         assert list(array("H", own.encode(text))) == other.encode(text, add_special_tokens=False).ids
 
 
+def test_frequent_words_stay_remembered(monkeypatch):
+    monkeypatch.setattr(bpe, "RECENT", 10)
+    asked = []
+    memory = bpe.WordMemory(lambda word: asked.append(word) or [len(word)])
+    for k in range(100):
+        assert memory["often"] == memory["often"] == b"\5\0\0\0"
+        assert memory["x" * (k + 6)] == (k + 6).to_bytes(4, "little")
+    assert asked.count("often") == 1 and len(asked) == 101
+    assert len(memory) + len(memory.aside) <= 20
+
+
 def test_unigram_counts():
     pieces = token_counts.unigram_pieces()
     own = token_counts.PieceCounter(tuple(pieces))
