@@ -86,6 +86,7 @@ def merge_into_trusted(spark: SparkSession, trusted_path: str, new_lines: DataFr
         .sortWithinPartitions(*key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy("fecha")
         .parquet(trusted_path)
     )

@@ -211,6 +211,13 @@ def test_merged_rows_are_shuffled_once(spark, scratch, monkeypatch):
     assert plans["merged"].count("Exchange") == 1
 
 
+def test_merged_days_are_written_small(spark, scratch):
+    incremental.ensure_trusted_zone(spark, f"{scratch}/zone")
+    incremental.merge_into_trusted(spark, f"{scratch}/zone", _golden(spark), _stations(spark))
+    files = spark.read.parquet(f"{scratch}/zone").inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
 def test_new_lines_meet_their_files_without_a_shuffle(spark, scratch, monkeypatch):
     plans = {}
 
