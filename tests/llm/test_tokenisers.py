@@ -34,6 +34,20 @@ def test_word_end_ids():
         assert list(array("H", own.encode(text))) == other.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_are_learnt_together(monkeypatch):
+    # Words are merged one by one only where they are very long or beside a special token.
+    monkeypatch.setattr(packing, "LEARNT_TEXT", 3000)
+    own, other = packing.WordEndTokenizer(bpe.vocabulary_text("word_bpe_49k.json")), library("word_bpe_49k.json")
+    alone, merge = [], own.merges.apply_to_short
+    monkeypatch.setattr(own.merges, "apply_to_short", lambda symbols: alone.append(symbols) or merge(symbols))
+    rng = random.Random(7)
+    plain = [" ".join("".join(rng.choices("aeinrstéüß", k=rng.randint(1, 20))) for _ in range(50)) for _ in range(60)]
+    assert [list(array("H", ids)) for ids in own.encode_all(plain)] == [x.ids for x in other.encode_batch(plain, add_special_tokens=False)]
+    assert not alone
+    texts = odd_texts()
+    assert [list(array("H", ids)) for ids in own.encode_all(texts)] == [x.ids for x in other.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_frequent_words_stay_remembered(monkeypatch):
     monkeypatch.setattr(bpe, "RECENT", 10)
     asked = []
